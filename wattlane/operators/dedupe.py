@@ -114,3 +114,21 @@ def file_quality(files: DataFrame, lines: DataFrame, classified: DataFrame, kept
         _count_or_zero("invalid").alias("invalid"), _count_or_zero("loaded").alias("loaded"),
         (_count_or_zero("_valid") - _count_or_zero("loaded")).alias("repeated"),
     )
+
+
+def reconcile(landed: DataFrame, fed: DataFrame) -> DataFrame:
+    """Sessions present in both bronze tables: each side's energy, the difference, and whether
+    every other column agrees (nulls equal to nulls)."""
+    others = [c for c in BRONZE_COLUMNS if c != "session_id"]
+    left = landed.select("session_id", *[F.col(c).alias(f"l_{c}") for c in others])
+    right = fed.select("session_id", *[F.col(c).alias(f"r_{c}") for c in others])
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
+    return left.join(right, "session_id").select(
+        "session_id",
+        F.col("l_kwh_delivered").alias("landed_kwh"),
+        F.col("r_kwh_delivered").alias("feed_kwh"),
+        (F.col("r_kwh_delivered") - F.col("l_kwh_delivered")).alias("kwh_diff"),
+        same.alias("same"),
+    )

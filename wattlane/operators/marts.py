@@ -15,12 +15,12 @@ def share_met(has_request: Column, request_met: Column) -> Column:
     """
     met = F.count_if(has_request & F.coalesce(request_met, F.lit(False)))
     asked = F.count_if(has_request)
-    return F.when(asked > 0, met / asked)
+    return F.when(asked > 0, F.try_divide(met, asked))
 
 
 def share_true(flag: Column) -> Column:
     """Share of all rows where the flag is true."""
-    return F.count_if(F.coalesce(flag, F.lit(False))) / F.count(F.lit(1))
+    return F.try_divide(F.count_if(F.coalesce(flag, F.lit(False))), F.count(F.lit(1)))
 
 
 def station_dim(staged: DataFrame) -> DataFrame:
