@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlane.operators import dedupe, intervals, marts, parse, staging, validity
-from wattlane.plans.stage import stage_table
+from wattlane.plans.stage import stage_path
 from wattlane.sources import tables
 
 
+# Classified lines already stored in this application, by input identity (see _input_identity).
+_STORED_CLASSIFIED: dict[tuple, str] = {}
+
+
+def _input_identity(spark: SparkSession, lines: DataFrame) -> tuple:
+    """The application and the input files with their sizes and modification times.
+
+    A changed or added file changes the identity, so stale stored rows are never reused.
+    """
+    files = []
+    for path in sorted(lines.inputFiles()):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        try:
+            st = os.stat(local)
+            files.append((path, st.st_size, st.st_mtime_ns))
+        except OSError:
+            files.append((path, None, None))
+    return (spark.sparkContext.applicationId, tuple(files))
+
+
 class Derived:
     """The raw inputs of one data folder and the frames derived from them.
 
@@ -42,8 +63,22 @@ class Derived:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every scanned line parsed and checked once, stored as a table in the shared folder."""
-        return stage_table(validity.classify(parse.flatten_sessions(self.scanned)), "classified")
+        """Every scanned line parsed and checked once, stored as a table in the shared folder.
+
+        Lines read from unchanged input files reuse the table stored earlier in the same
+        application, so a series of queries over one data set parses it once.
+        """
+        key = _input_identity(self.spark, self.lines) if self._lines is None else None
+        if key is not None and key in _STORED_CLASSIFIED:
+            try:
+                return self.spark.read.parquet(_STORED_CLASSIFIED[key])
+            except Exception:
+                _STORED_CLASSIFIED.pop(key, None)
+        classified = validity.classify(parse.flatten_sessions(self.scanned))
+        path = stage_path(classified, "classified")
+        if key is not None:
+            _STORED_CLASSIFIED[key] = path
+        return self.spark.read.schema(classified.schema).parquet(path)
 
     @cached_property
     def flat(self) -> DataFrame:

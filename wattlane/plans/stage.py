@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from wattlane.session import work_dir
 
 
-def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage_path(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet below the shared folder under a fresh name; returns the path."""
+    path = work_dir(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder under a fresh name and read it back."""
-    spark = df.sparkSession
-    path = work_dir(spark, "stage", f"{name}-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(stage_path(df, name))
