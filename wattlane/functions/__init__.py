@@ -2,6 +2,7 @@
 
 from wattlane.functions.values import (
     is_blank,
+    trim_white_space,
     is_missing,
     number_or_null,
     number_is_malformed,
@@ -21,6 +22,7 @@ __all__ = [
     "epoch_seconds",
     "hours_between",
     "is_blank",
+    "trim_white_space",
     "is_missing",
     "local_midnight_utc",
     "number_is_malformed",

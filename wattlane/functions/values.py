@@ -31,9 +31,21 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+# White-space characters trimmed from raw lines (those of Java's \s).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def is_blank(c: Column) -> Column:
-    """A line is blank when nothing but white space remains after trimming both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "") == F.lit("")
+    """A line is blank when nothing but white space remains after trimming both ends.
+
+    An anchored match stops at the first other character, so long lines cost almost nothing.
+    """
+    return c.rlike(r"^\s*$")
+
+
+def trim_white_space(c: Column) -> Column:
+    """The text without white space at either end (a linear trim, no regular expression)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_rfc1123(c: Column) -> Column:

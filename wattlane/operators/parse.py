@@ -19,6 +19,7 @@ from wattlane.functions import (
     number_or_null,
     parse_rfc1123,
     rfc1123_is_malformed,
+    trim_white_space,
     valid_zone,
 )
 
@@ -119,7 +120,7 @@ def flatten_sessions(scanned: DataFrame) -> DataFrame:
     value. Every stage reads only the previous stage's columns, so no value is parsed twice.
     """
     body = F.col("body")
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    trimmed = trim_white_space(body)
     decoded = scanned.select(
         *LINE_KEY,
         F.from_json(body, RAW_SESSION_SCHEMA, JSON_OPTIONS).alias("j"),

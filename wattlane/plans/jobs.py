@@ -44,19 +44,14 @@ SITE_TIME_LAYOUT = {"session_facts": "connected_at_utc", "site_load": "interval_
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def write_site_time(df: DataFrame, path: str, time_col: str, mode: str = "overwrite",
                     dynamic: bool = False) -> None:
     """Write a table split by site, each file sorted by ``time_col``.
 
     Range partitioning on (site, time) spreads one large site over many tasks instead of
-    giving each site a single task.
+    giving each site a single task; adaptive execution sizes the ranges from the data.
     """
-    spark = df.sparkSession
-    laid_out = df.repartitionByRange(_partitions(spark), "site", time_col).sortWithinPartitions("site", time_col)
+    laid_out = df.repartitionByRange("site", time_col).sortWithinPartitions("site", time_col)
     writer = laid_out.write.mode(mode).partitionBy("site")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

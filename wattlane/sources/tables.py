@@ -44,8 +44,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its input yields fewer splits than there are cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a small input written as one
+    row group is read by one task, and the parsing after it would run on one core. Large inputs
+    have far more splits than cores and are left as they are, so no extra shuffle happens.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "session_lines")
+    """Raw lines, spread over the cores when the input has too few splits."""
+    return spread_splits(read_table(spark, data_dir, "session_lines"))
 
 
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
