@@ -230,3 +230,14 @@ def flatten_sessions(scanned: DataFrame) -> DataFrame:
 def latest_request(flat: DataFrame) -> DataFrame:
     """The winning request revision's columns and the revision count of each parsed session."""
     return flat.filter(F.col("error").isNull()).select(*LINE_KEY, *REQUEST_COLUMNS)
+
+
+# The scanned lines stated in DuckDB SQL over the session_lines table, used to test the scan.
+SCANNED_LINES_SQL = """
+SELECT site, file_name, line_no,
+       file_name || ':' || CAST(line_no AS VARCHAR) AS source,
+       body
+FROM session_lines
+WHERE file_name LIKE '%.jsonl'
+  AND trim(body, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+"""

@@ -76,15 +76,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return stage_table(validity.classify(parse.flatten_sessions(parse.scan_raw_lines(lines))), "classified")
 
 
-def ingest(lines: DataFrame, files: DataFrame, out_dir: str) -> IngestResult:
+def ingest(lines: DataFrame, files: DataFrame, out_dir: str, classified: DataFrame | None = None) -> IngestResult:
     """Full ingest of raw lines into bronze, quarantine and counters under ``out_dir``.
 
     Every run rebuilds from all lines and replaces the previous bronze completely, so a site
     with no valid rows leaves no folder behind and a rerun writes the same rows. The quarantine
-    and the counters are written even when they are empty.
+    and the counters are written even when they are empty. ``classified`` may pass lines already
+    parsed and checked from the same input, which saves parsing them again.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines)
+    if classified is None:
+        classified = classify_lines(lines)
     kept = dedupe.kept_copies(classified)
     write_site_time(kept, os.path.join(out_dir, "bronze"), "connection_time")
     quarantine = validity.quarantine_rows(classified)
@@ -159,17 +161,31 @@ def derive_marts(bronze: DataFrame) -> Marts:
 
 
 def write_marts(m: Marts, marts_dir: str) -> Marts:
-    """Write the five marts (fully replaced) and return frames reading the written tables."""
+    """Write the five marts (fully replaced) and return frames reading the written tables.
+
+    Session facts are written first and the other four marts are derived from the written
+    facts, so the deduplication and staging behind them run once rather than once per mart.
+    """
     spark = m.facts.sparkSession
-    written = {}
-    for name, df in m.by_name().items():
+    facts_path = os.path.join(marts_dir, "session_facts")
+    write_site_time(m.facts, facts_path, SITE_TIME_LAYOUT["session_facts"])
+    facts = spark.read.parquet(facts_path).select(*m.facts.columns)
+    staged = facts.select(*staging.STAGED_COLUMNS)
+    derived = {
+        "station_dim": marts.station_dim(staged),
+        "daily_site": marts.daily_site(facts),
+        "station_utilization": marts.station_utilization(staged),
+        "site_load": intervals.site_load(intervals.spread_intervals(staged), intervals.site_zones(staged)),
+    }
+    written = {"session_facts": facts}
+    for name, df in derived.items():
         path = os.path.join(marts_dir, name)
         if name in SITE_TIME_LAYOUT:
             write_site_time(df, path, SITE_TIME_LAYOUT[name])
         else:
             df.write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path).select(*df.columns)
-    return Marts(m.staged, written["session_facts"], written["station_dim"], written["daily_site"],
+    return Marts(staged, written["session_facts"], written["station_dim"], written["daily_site"],
                  written["station_utilization"], written["site_load"])
 
 

@@ -73,7 +73,7 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str) -> jobs.IngestResult:
     d = _derived(spark, data_dir)
-    return jobs.ingest(d.lines, d.files, _out(spark, "ingest"))
+    return jobs.ingest(d.lines, d.files, _out(spark, "ingest"), classified=d.classified)
 
 
 def ingest_raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir)
     out = _out(spark, "merge")
-    jobs.ingest(d.lines, d.files, out)
+    jobs.ingest(d.lines, d.files, out, classified=d.classified)
     return jobs.merge_feed(f"{out}/bronze", f"{out}/quarantine", feed.feed_lines(d.feed))
 
 
