@@ -93,11 +93,11 @@ def ingest(lines: DataFrame, files: DataFrame, out_dir: str, classified: DataFra
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     stats = dedupe.ingest_stats(files, classified)
     stats.write.mode("overwrite").json(os.path.join(out_dir, "ingest_stats"))
-    kept_back = spark.read.parquet(os.path.join(out_dir, "bronze"))
+    kept_back = spark.read.schema(kept.schema).parquet(os.path.join(out_dir, "bronze"))
     return IngestResult(
         bronze=kept_back.select(*parse.BRONZE_COLUMNS),
         kept=kept_back,
-        quarantine=spark.read.parquet(os.path.join(out_dir, "quarantine")),
+        quarantine=spark.read.schema(quarantine.schema).parquet(os.path.join(out_dir, "quarantine")),
         stats=spark.read.json(os.path.join(out_dir, "ingest_stats"), schema=stats.schema),
     )
 
@@ -132,7 +132,7 @@ def merge_feed(bronze_dir: str, quarantine_dir: str, feed_lines: DataFrame) -> D
     existing = spark.read.parquet(quarantine_dir)
     fresh = stage_table(rejects.join(existing.select("site", "source"), ["site", "source"], "left_anti"), "fresh")
     fresh.write.mode("append").parquet(quarantine_dir)
-    return spark.read.parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
+    return spark.read.schema(merged.schema).parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
 
 
 @dataclass
@@ -169,7 +169,7 @@ def write_marts(m: Marts, marts_dir: str) -> Marts:
     spark = m.facts.sparkSession
     facts_path = os.path.join(marts_dir, "session_facts")
     write_site_time(m.facts, facts_path, SITE_TIME_LAYOUT["session_facts"])
-    facts = spark.read.parquet(facts_path).select(*m.facts.columns)
+    facts = spark.read.schema(m.facts.schema).parquet(facts_path).select(*m.facts.columns)
     staged = facts.select(*staging.STAGED_COLUMNS)
     derived = {
         "station_dim": marts.station_dim(staged),
@@ -184,7 +184,7 @@ def write_marts(m: Marts, marts_dir: str) -> Marts:
             write_site_time(df, path, SITE_TIME_LAYOUT[name])
         else:
             df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path).select(*df.columns)
+        written[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     return Marts(staged, written["session_facts"], written["station_dim"], written["daily_site"],
                  written["station_utilization"], written["site_load"])
 
@@ -221,7 +221,7 @@ def write_report_tables(m: Marts, report_dir: str) -> DataFrame:
     for name, df in report_tables(m).items():
         path = os.path.join(report_dir, name)
         df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
     return table_counts(spark, written)
 
 
@@ -277,7 +277,7 @@ def publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
             write_site_time(df, path, SITE_TIME_LAYOUT[name])
         else:
             df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     for name, key in PUBLISH_KEYS.items():
         if name in written and key_violations(written[name], key) > 0:
             raise PublishError(f"{name}: key {key} has null or repeated values; snapshot {version} not published")
