@@ -112,7 +112,7 @@ CHECK_NAMES = [
 
 def run_checks(bronze: DataFrame, staged: DataFrame, facts: DataFrame, stations: DataFrame,
                daily: DataFrame, utilization: DataFrame, load: DataFrame) -> DataFrame:
-    """The 26 checks of a build: one row per check with its failure count and verdict."""
+    """The 26 checks of a build: one row per check with its failure count and whether it passed."""
     parts = [
         _row_checks(bronze, [("bronze.session_id.not_null", F.col("session_id").isNull())]),
         _unique_check("bronze.session_id.unique", bronze, "session_id"),

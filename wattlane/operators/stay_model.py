@@ -81,7 +81,7 @@ def fit_and_predict(facts: DataFrame, split_date: str = "2026-04-01") -> DataFra
 
 
 def baseline_predict(facts: DataFrame, split_date: str = "2026-04-01") -> DataFrame:
-    """The reference predictor: median training stay of the (site, day type), else overall."""
+    """The baseline predictor: median training stay of the (site, day type), else overall."""
     train = facts.filter(F.col("local_date") < F.lit(split_date).cast("date"))
     test = facts.filter(F.col("local_date") >= F.lit(split_date).cast("date"))
     groups = train.groupBy("site", "is_weekend").agg(F.median("connected_hours").alias("g"))
