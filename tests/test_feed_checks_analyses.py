@@ -158,3 +158,33 @@ def test_stay_model_beats_baseline(spark, data_root):
     model = stay_model.mean_absolute_error(stay_model.fit_and_predict(facts), facts)
     base = stay_model.mean_absolute_error(stay_model.baseline_predict(facts), facts)
     assert model <= 0.9 * base
+
+
+def test_peak_concurrency_matches_sweep(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    staged = q.stage_sessions(spark, folder).select("site", "connected_at_utc", "disconnected_at_utc").collect()
+    expected = {}
+    by_site = {}
+    for r in staged:
+        if r["disconnected_at_utc"] > r["connected_at_utc"]:
+            by_site.setdefault(r["site"], []).append((r["connected_at_utc"], r["disconnected_at_utc"]))
+    for site, spans in by_site.items():
+        instants = sorted({t for s, e in spans for t in (s, e)})
+        days = {}
+        for s, e in spans:
+            d = s.date()
+            while dt.datetime.combine(d, dt.time()) < e:
+                days.setdefault(d, None)
+                d += dt.timedelta(days=1)
+        for d in days:
+            start = dt.datetime.combine(d, dt.time())
+            points = [start] + [t for t in instants if start <= t < start + dt.timedelta(days=1)]
+            best, when = -1, None
+            for t in sorted(points):
+                level = sum(1 for s, e in spans if s <= t < e)
+                if level > best:
+                    best, when = level, t
+            expected[(site, d)] = (best, when)
+    got = {(r["site"], r["utc_day"]): (r["peak_plugged_in"], r["first_peak_at"])
+           for r in q.site_peak_concurrency(spark, folder).collect()}
+    assert got == expected

@@ -335,6 +335,10 @@ def overlapping_station_sessions(spark: SparkSession, data_dir: str) -> DataFram
     return audit.overlapping_station_sessions(_derived(spark, data_dir).staged)
 
 
+def site_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.site_peak_concurrency(_derived(spark, data_dir).staged)
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.driver_summary(_derived(spark, data_dir).facts)
 
