@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.llm import near_duplicates, packing
+from wattlane.llm import decontamination, line_dedup, near_duplicates, packing, quality
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates: five-word shingles, similarity of 0.8 or more."""
     return near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has."""
+    return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents")) \
+        .select("doc_id", "text", "removed_runs")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return decontamination.contaminated_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def _fold(buckets: int) -> Column:
+    """A document's fold, from a checksum of its id's digits."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from four of five folds of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = quality.fit_quality_model(docs, labels.filter(_fold(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
