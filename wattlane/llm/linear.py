@@ -100,10 +100,12 @@ def fit_sigmoid(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[
     return float(max(theta[0], 1e-3)), float(theta[1])
 
 
-def fit(samples: list[np.ndarray], label: np.ndarray, share: float, naive_bayes: bool,
+def fit(samples: list[np.ndarray], label: np.ndarray, share: float, shrink: float = 0.0,
         certainty: np.ndarray | None = None) -> LinearModel:
-    """Fit on 0/1 labels. ``share``: of label 1 among all texts, to which scores are adjusted.
+    """Fit on 0/1 labels, every feature scaled by its log-count ratio less ``shrink``.
 
+    ``share``: of label 1 among all texts, to which scores are adjusted. ``shrink`` above 0 drops
+    features that tell little, so that a few telling words count in a long text too.
     Every fifth sample is kept back to turn margins into probabilities. With one label only, every
     text scores ``share``.
     """
@@ -118,7 +120,8 @@ def fit(samples: list[np.ndarray], label: np.ndarray, share: float, naive_bayes:
         kept = np.ones(len(y), bool)
     learn = np.flatnonzero(~kept) if not kept.all() else np.arange(len(y))
     chosen = [samples[i] for i in learn]
-    scale = log_count_ratio(chosen, y[learn]) if naive_bayes else np.ones(size)
+    ratio = log_count_ratio(chosen, y[learn])
+    scale = np.sign(ratio) * np.maximum(np.abs(ratio) - shrink, 0)
     w, bias = fit_hinge(chosen, y[learn], scale, 10 * certainty[learn])
     model = LinearModel((w * scale).astype(np.float32), (scale * scale).astype(np.float32), bias, 1.0, 0.0)
     back = np.flatnonzero(kept)

@@ -53,7 +53,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000)
     share = known.agg(F.avg("quality")).first()[0]
     chosen = docs.select("doc_id", "text").join(linear.balanced_sample(known, "quality", sample), "doc_id")
     return linear.fit(*linear.collect_samples(chosen, ngrams, "quality", False, SPACES),
-                      0.5 if share is None else share, naive_bayes=True)
+                      0.5 if share is None else share)
 
 
 def score_quality(docs: DataFrame, model: linear.LinearModel) -> DataFrame:

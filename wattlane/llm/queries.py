@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.llm import decontamination, line_dedup, near_duplicates, packing, quality
+from wattlane.llm import (
+    decontamination, fingerprints, language, line_dedup, near_duplicates, packing, quality, toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality_model(docs, labels.filter(_fold(5) != 0))
     return quality.score_quality(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score; three of four folds of the labels choose the lexicons."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity_model(docs, labels.filter(_fold(4) != 2))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, with dictionaries from three of four folds."""
+    docs = table(spark, data_dir, "documents")
+    found = language.identify_languages(docs, language.language_dictionaries(docs.filter(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "reliable")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with the next document's and an edited text's."""
+    return fingerprints.compare_with_next(table(spark, data_dir, "documents"))
