@@ -166,6 +166,19 @@ def score_documents(docs: DataFrame, model: LinearModel, extract: Extract, lower
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_documents(docs: DataFrame, model: LinearModel, extract: Extract, lower: bool, separators: bytes,
+                   least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all columns and no shuffle."""
+    column = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.scores(*distinct_features(w, extract)) for w in words_of(batch.column(column), lower, separators)]
+            yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` rows of (doc_id, ``label``), half of each label, the same on every run."""
     order = F.xxhash64("doc_id", F.lit(3))

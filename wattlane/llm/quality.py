@@ -62,3 +62,8 @@ def score_quality(docs: DataFrame, model: linear.LinearModel) -> DataFrame:
     Null and empty texts get the score of a text without n-grams; repeated rows repeat.
     """
     return linear.score_documents(docs, model, ngrams, False, SPACES)
+
+
+def keep_good_documents(docs: DataFrame, model: linear.LinearModel, least: float = 0.3) -> DataFrame:
+    """The documents whose text scores at least ``least``, as they are."""
+    return linear.keep_documents(docs, model, ngrams, False, SPACES, least)

@@ -6,13 +6,15 @@ Each query is a function of (spark, data_dir) and runs over the whole table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.llm import (
-    decontamination, fingerprints, language, line_dedup, near_duplicates, packing, quality, toxicity,
+    decontamination, fingerprints, html_text, language, line_dedup, near_duplicates, packing, quality, toxicity, warc,
 )
+from wattlane.session import work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +80,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with the next document's and an edited text's."""
     return fingerprints.compare_with_next(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(table(spark, data_dir, "pages")) \
+        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC files, the files normalised, and the records read back by offset."""
+    folder = work_dir(spark, "warc", uuid.uuid4().hex)
+    whole = warc.write_archives(warc.page_records(table(spark, data_dir, "pages")), folder)
+    records = warc.read_records(warc.normalise_archives(whole, folder))
+
+    def page(column: str) -> Column:
+        return F.substring_index(column, ":", -1).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
