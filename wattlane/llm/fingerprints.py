@@ -15,6 +15,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -103,6 +105,18 @@ def half_replaced(text: str, following: str) -> str:
     return text[:len(text) - n] + following[:n]
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Texts compressed one by one, which halves what the shuffle writes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = [press.compress(text.as_buffer()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+    return docs.mapInArrow(pack, "doc_id long, packed binary")
+
+
 COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
            "near_edited double, near_next double")
 _ENDS = "part int, place int, text string"
@@ -116,7 +130,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``fingerprint``; and its likeness to the edited text's (``near_edited``) and the next
     document's (``near_next``). Null texts count as empty. Rows that repeat an id follow each other.
 
-    Documents are shuffled once, into ranges of ids, and each task passes over its range in order.
+    Documents are shuffled once, compressed, into ranges of ids, and each task passes over its range in order.
     Only the ends of the ranges are matched up afterwards.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -130,14 +144,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     names = [c.split()[0] for c in f"{COLUMNS}, {_ENDS}".split(", ")]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, last = TaskContext.get().partitionId(), None
+        part, last, unpack = TaskContext.get().partitionId(), None, zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                own = fingerprint(text.encode())
+            for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                raw = unpack.decompress(packed.as_buffer())
+                text, own = raw.decode(), fingerprint(raw)
                 if last is None:
                     rows.append((doc_id, *[None] * 6, part, 0, text))
                 else:
@@ -150,7 +162,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     types = [{"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}[c.split()[1]]
              for c in f"{COLUMNS}, {_ENDS}".split(", ")]
-    walked = stage_table(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    walked = stage_table(_packed(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                          .mapInArrow(walk, f"{COLUMNS}, {_ENDS}"), "fingerprints")
     # Two rows a range: its first document, and its last, which the next range's first follows.
     ends = walked.filter("part is not null")
