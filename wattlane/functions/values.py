@@ -10,17 +10,17 @@ from __future__ import annotations
 import functools
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # RFC 1123 time text in GMT, e.g. 'Tue, 02 Sep 2025 03:28:17 GMT'.
 RFC1123_SHAPE = (
-    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{2} "
+    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{1,2} "
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4} \d{2}:\d{2}:\d{2} GMT$"
 )
 # The part after the weekday, as a Spark datetime pattern; 'z' reads the GMT zone, so the
 # result is the UTC instant whatever the session time zone is.
-RFC1123_BODY_PATTERN = "dd MMM yyyy HH:mm:ss z"
+RFC1123_BODY_PATTERN = "d MMM yyyy HH:mm:ss z"
 
 # Decimal numbers as text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_SHAPE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -40,7 +40,7 @@ def is_blank(c: Column) -> Column:
 
     An anchored match stops at the first other character, so long lines cost almost nothing.
     """
-    return c.rlike(r"^\s*$")
+    return c.rlike(r"^[\s\x1c-\x1f\x85\p{Z}]*$")
 
 
 def trim_white_space(c: Column) -> Column:
@@ -77,9 +77,13 @@ def number_is_malformed(c: Column) -> Column:
 
 @functools.lru_cache(maxsize=1)
 def iana_zone_names() -> tuple[str, ...]:
-    """Names of the IANA time-zone database known to this Python installation."""
-    names = set(zoneinfo.available_timezones()) - {"localtime", "Factory"}
-    return tuple(sorted(names))
+    """Names of the IANA time-zone database that Spark can convert to.
+
+    Java lacks a few of the names that Python lists, and one such name would end the whole job.
+    """
+    zones = SparkSession.active().sparkContext._jvm.java.time.ZoneId
+    known = {*zones.getAvailableZoneIds(), *zones.SHORT_IDS}
+    return tuple(sorted((known & zoneinfo.available_timezones()) - {"localtime", "Factory"}))
 
 
 def valid_zone(c: Column) -> Column:

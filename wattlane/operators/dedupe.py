@@ -1,7 +1,7 @@
 """Deduplication of valid sessions and the ingest counters built on it.
 
 The first valid copy of a session id in (site, file_name, line_no) order wins, across all files
-and sites. This is a hash aggregation on ``session_id`` taking the minimum origin, so copies are
+and sites. This is an aggregation on ``session_id`` taking the minimum origin, so copies are
 combined map-side before the shuffle and a heavily repeated id never gathers in one task the
 way an ordered window over its copies would.
 """

@@ -123,10 +123,12 @@ def flatten_sessions(scanned: DataFrame) -> DataFrame:
     trimmed = trim_white_space(body)
     decoded = scanned.select(
         *LINE_KEY,
-        F.from_json(body, RAW_SESSION_SCHEMA, JSON_OPTIONS).alias("j"),
+        # As the one element of an array, so that text after the object doesn't go unnoticed.
+        F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(RAW_SESSION_SCHEMA), JSON_OPTIONS).alias("all"),
         (trimmed.startswith("{") & trimmed.endswith("}")).alias("braced"),
     )
 
+    decoded = decoded.select(*LINE_KEY, "braced", F.when(F.size("all") == 1, F.get("all", F.lit(0))).alias("j"))
     j = F.col("j")
     revisions = j["userInputs"]
     raw = decoded.select(
@@ -147,8 +149,8 @@ def flatten_sessions(scanned: DataFrame) -> DataFrame:
     payment = (
         F.when(w.isNull() | winner_empty, F.lit(None).cast("boolean"))
         .when(payment_text.isNull(), F.lit(False))
-        .when(payment_text == "true", F.lit(True))
-        .when(payment_text == "false", F.lit(False))
+        .when(payment_text.isin("true", "1"), F.lit(True))
+        .when(payment_text.isin("false", "0"), F.lit(False))
     )
     request_text = {
         "kWhRequested": w["kWhRequested"],

@@ -40,7 +40,12 @@ def _group_estimate(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Rows with ``group_hours``: the median of their most specific well-supported group."""
     out = rows
     for name, keys in LEVELS:
-        out = out.join(_group_medians(train, name, keys), keys, "left")
+        medians = _group_medians(train, name, keys)
+        if "user_id" in keys:
+            # Sessions without a driver match nothing; a hash of their own id spreads them over all tasks.
+            anonymous = F.when(F.col("user_id").isNull(), F.xxhash64("session_id")).otherwise(F.lit(0))
+            out, medians, keys = out.withColumn("spread", anonymous), medians.withColumn("spread", F.lit(0).cast("bigint")), [*keys, "spread"]
+        out = out.join(medians, keys, "left").drop("spread")
     estimate = F.coalesce(*[F.col(f"m_{name}") for name, _ in LEVELS])
     return out.select(*rows.columns, estimate.alias("group_hours"))
 

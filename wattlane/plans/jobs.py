@@ -6,7 +6,7 @@ Folder layout below a job's output folder:
   big site is written by many tasks, each file sorted by connection time; also the origin
   (file_name, line_no) of each kept copy, which later merges compare against.
 - ``quarantine/`` and ``ingest_stats/``: rejected lines with reasons, and the run counters.
-- ``runs/<run>/marts/<table>/``: the marts of one build.
+- ``runs/<run>/ingest/``: the ingest of one gated build.
 - ``snapshots/<version>/<table>/`` and ``snapshots/<version>/published/``: a published snapshot
   and its marker. Readers take the greatest version that has a marker, so a snapshot becomes
   visible in one step, and a failed build never hides the previous one.
@@ -19,6 +19,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,34 +106,36 @@ def ingest(lines: DataFrame, files: DataFrame, out_dir: str, classified: DataFra
 def merge_feed(bronze_dir: str, quarantine_dir: str, feed_lines: DataFrame) -> DataFrame:
     """Upsert sessions from landed feed lines into an existing bronze folder.
 
-    For each session id the feed carries, the stored kept copy and the feed's valid copies
-    compete on origin order, so the result equals a full ingest over both sets of lines. Only
-    the sites holding a winner or losing a row are rewritten (dynamic partition overwrite). Bad
-    feed items are appended to the quarantine unless already there (keyed by origin), so
-    repeating the merge changes nothing.
+    A feed copy replaces the stored one of its session id only if its origin is earlier, so the
+    result equals a full ingest over both sets of lines, and repeating the merge changes nothing.
+    Only the sites that gain or lose a row are rewritten (dynamic partition overwrite). If a site
+    loses its last row, the whole table is rewritten, as an empty partition can't be. Bad feed items
+    are appended to the quarantine unless already there (keyed by origin).
     """
     spark = feed_lines.sparkSession
-    stored = spark.read.parquet(bronze_dir)
     classified = classify_lines(feed_lines)
     incoming = dedupe.kept_copies(classified)
     columns = incoming.columns
-    ids = incoming.select("session_id")
-    contenders = stored.join(ids, "session_id", "left_semi").select(*columns).unionByName(incoming)
-    rest = [c for c in columns if c not in ("session_id", "site", "file_name", "line_no", "copies")]
-    winners = contenders.groupBy("session_id").agg(
-        F.min(F.struct("site", "file_name", "line_no", *rest)).alias("w"),
-        F.sum("copies").alias("copies"),
-    ).select("session_id", "w.*", "copies").select(*columns)
-    losing_sites = stored.join(ids, "session_id", "left_semi").select("site")
-    sites = winners.select("site").unionByName(losing_sites).distinct()
-    kept_rows = stored.join(sites, "site", "left_semi").join(ids, "session_id", "left_anti").select(*columns)
-    merged = stage_table(kept_rows.unionByName(winners), "merged")
-    write_site_time(merged, bronze_dir, "connection_time", dynamic=True)
+    stored = spark.read.schema(incoming.schema).parquet(bronze_dir).select(*columns)
+    origin = F.struct("site", "file_name", "line_no")
+    present = stored.select("session_id", origin.alias("stored"))
+    winners = stage_table(incoming.join(present, "session_id", "left")
+                          .filter(F.col("stored").isNull() | (origin < F.col("stored"))), "winners")
+    left = winners.filter("stored is not null").select(F.col("stored.site").alias("site"))
+    sites = winners.select("site").union(left).distinct()
+    kept_rows = stored.join(winners, "session_id", "left_anti")
+    merged = stage_table(kept_rows.join(sites, "site", "left_semi").select(*columns)
+                         .unionByName(winners.select(*columns)), "merged")
+    emptied = not left.distinct().join(merged, "site", "left_anti").isEmpty()
+    if emptied:
+        merged = stage_table(kept_rows.unionByName(winners.select(*columns)), "merged")
+    if not winners.isEmpty():
+        write_site_time(merged, bronze_dir, "connection_time", dynamic=not emptied)
     rejects = stage_table(validity.quarantine_rows(classified), "feed_rejects")
-    existing = spark.read.parquet(quarantine_dir)
+    existing = spark.read.schema(rejects.schema).parquet(quarantine_dir)
     fresh = stage_table(rejects.join(existing.select("site", "source"), ["site", "source"], "left_anti"), "fresh")
     fresh.write.mode("append").parquet(quarantine_dir)
-    return spark.read.schema(merged.schema).parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
+    return spark.read.schema(incoming.schema).parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
 
 
 @dataclass
@@ -240,8 +243,10 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """The published snapshot readers should use: the greatest version with a marker."""
     try:
         markers = spark.read.text(os.path.join(root, "v*", "published"))
-    except Exception:  # no snapshot has been published yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no snapshot has been published yet
     row = markers.agg(F.max("value").alias("v")).first()
     return row["v"] if row else None
 
@@ -261,6 +266,18 @@ def key_violations(df: DataFrame, key: list[str]) -> int:
     return int(df.filter(any_null).count()) + int(checks.check_unique(df, *key).count())
 
 
+def check_keys(tables: dict[str, DataFrame], version: str) -> None:
+    """Raise ``PublishError`` if a written table breaks its key."""
+    for name, key in PUBLISH_KEYS.items():
+        if name in tables and key_violations(tables[name], key) > 0:
+            raise PublishError(f"{name}: key {key} has null or repeated values; snapshot {version} not published")
+
+
+def mark_published(spark: SparkSession, root: str, version: str) -> None:
+    """Write the version's marker, which makes it current."""
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(os.path.join(root, version, "published"))
+
+
 def publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Copy tables into a new versioned snapshot, check their keys, then switch readers over.
 
@@ -278,11 +295,9 @@ def publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
         else:
             df.write.mode("errorifexists").parquet(path)
         written[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    for name, key in PUBLISH_KEYS.items():
-        if name in written and key_violations(written[name], key) > 0:
-            raise PublishError(f"{name}: key {key} has null or repeated values; snapshot {version} not published")
+    check_keys(written, version)
     counts = table_counts(spark, written)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(os.path.join(root, version, "published"))
+    mark_published(spark, root, version)
     return counts
 
 
@@ -302,9 +317,9 @@ class GatedResult:
 def build_gated_snapshot(lines: DataFrame, files: DataFrame, out_dir: str) -> GatedResult:
     """Ingest, build marts, run the checks, and publish only when every check passes.
 
-    Each run writes into its own run folder. An empty load or a failed check stops before the
-    report tables are refreshed and before any marker is written, so readers keep the previous
-    snapshot.
+    The marts are written once, into the folder of a new version, and checked as written there. The
+    report tables lie in the same folder. The marker comes last and switches readers over to all of
+    them at once; an empty load or a failed check stops before it, and the previous snapshot stays.
     """
     spark = lines.sparkSession
     run_dir = os.path.join(out_dir, "runs", new_version())
@@ -312,15 +327,17 @@ def build_gated_snapshot(lines: DataFrame, files: DataFrame, out_dir: str) -> Ga
     loaded = int(result.bronze.count())
     if loaded == 0:
         return GatedResult("empty", 0, 0, False)
-    m, _ = build_marts(result.bronze, os.path.join(run_dir, "marts"))
-    suite = run_data_checks(result.bronze, m)
-    failed = int(suite.filter(~F.col("passed")).count())
+    root, version = os.path.join(out_dir, "snapshots"), new_version()
+    folder = os.path.join(root, version)
+    m, _ = build_marts(result.bronze, folder)
+    marts.site_catalog(m.facts).write.parquet(os.path.join(folder, "site_catalog"))
+    tables = m.by_name() | {"site_catalog": spark.read.parquet(os.path.join(folder, "site_catalog"))}
+    failed = int(run_data_checks(result.bronze, m).filter(~F.col("passed")).count())
     if failed:
         return GatedResult("failed", loaded, failed, False)
-    write_report_tables(m, os.path.join(out_dir, "report"))
-    tables = dict(m.by_name())
-    tables["site_catalog"] = marts.site_catalog(m.facts)
-    publish(tables, os.path.join(out_dir, "snapshots"))
+    write_report_tables(m, os.path.join(folder, "report"))
+    check_keys(tables, version)
+    mark_published(spark, root, version)
     return GatedResult("ok", loaded, 0, True)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlane.operators import site_queries as sq
 from wattlane.plans.jobs import current_snapshot
+from wattlane.session import configure
 
 
 @dataclass
@@ -25,6 +26,7 @@ class SnapshotReader:
     version: str = field(init=False)
 
     def __post_init__(self) -> None:
+        configure(self.spark)  # local days are turned into instants in UTC
         version = current_snapshot(self.spark, self.root)
         if version is None:
             raise FileNotFoundError(f"no published snapshot under {self.root}")

@@ -13,7 +13,7 @@ run, computed on the per-page counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,13 @@ def fetch_runs(pages: DataFrame) -> DataFrame:
     )
 
 
+def _item_text(item: Column) -> Column:
+    """An item's JSON text. Spark returns the bare content of text items, and no text for a null."""
+    quoted = F.concat(F.lit('"'), F.regexp_replace(item, r'(["\\\\])', r"\\$1"), F.lit('"'))
+    plain = item.rlike(r"^(\{|\[|-?[0-9][0-9.eE+-]*$|true$|false$)")
+    return F.when(item.isNull(), F.lit("null")).when(plain, item).otherwise(quoted)
+
+
 def _run_pages(runs: DataFrame) -> DataFrame:
     """Per run and page: the last successful response (the winner) and its parse outcome."""
     ok = runs.filter(F.col("http_status") == 200)
@@ -54,7 +61,7 @@ def _run_pages(runs: DataFrame) -> DataFrame:
         *RANGE_KEY, "run", "page_no",
         (F.col("w.parsed").isNotNull() & items.isNotNull()).alias("parses"),
         F.col("w.parsed._links.next").isNotNull().alias("has_next"),
-        items.alias("items"),
+        F.transform(items, _item_text).alias("items"),
     )
 
 
