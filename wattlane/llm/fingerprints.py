@@ -155,7 +155,8 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 else:
                     rows.append((*result(*last, text, own), None, None, None))
                 last = (doc_id, text, own)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
         if last:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip((last[0], *[None] * 6, part, 1, last[1]), types)], names=names)

@@ -80,9 +80,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
     """
     runs = repeated_runs(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                          .filter("doc_id is not null"), min_words).toDF("repeat_id", "removed_runs")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.exists(
-        "removed_runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
-    text = F.when(F.col("removed_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.drop("removed_runs").join(runs, F.col(id_col) == F.col("repeat_id"), "left").select(
-        *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_runs"],
-        F.coalesce("removed_runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"))
+    docs = docs.drop("removed_runs")
+    found, text = runs["removed_runs"], docs[text_col]
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists(
+        found, lambda r: (i >= r["first"]) & (i <= r["last"])))
+    cleaned = F.when(found.isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return docs.join(runs, docs[id_col] == runs["repeat_id"], "left").select(
+        *[cleaned.alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns],
+        F.coalesce(found, F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"))
