@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEVEL = 3
+LEVEL = 6
 BLOCK = 4096  # bytes compressed at once: a long text must not become its own dictionary
 
 
@@ -52,10 +52,12 @@ def language_dictionaries(docs: DataFrame, size: int = 100_000, documents: int =
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     made = []
     for content in dictionaries:
+        # Settings for small inputs find short matches in the dictionary, which short texts need.
+        settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=BLOCK, dict_size=len(content))
         # Too short a dictionary is ignored by the library.
         data = zstandard.ZstdCompressionDict(content.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        data.precompute_compress(level=LEVEL)
-        made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False))
+        data.precompute_compress(compression_params=settings)
+        made.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings))
     return made
 
 
