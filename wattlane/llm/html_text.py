@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # A comment, a tag with its attributes, or a declaration.
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?][^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+SPLITS = 64
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -153,5 +154,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    return pages.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path") \
+    # A host may have a third of all pages: each is dealt to one of SPLITS parts of its host.
+    paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    parted = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int"))
+    return parted.join(paths, ["host", "part"], "left").select("page_id", "url", "html", "path") \
         .mapInArrow(extract, "page_id long, url string, text string")
