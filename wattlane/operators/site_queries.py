@@ -22,6 +22,10 @@ from wattlane.operators.marts import share_met, share_true
 # Largest and smallest page a session-log request may ask for.
 MAX_PAGE = 500
 MIN_PAGE = 1
+# Up to so many sites, a table with one narrow row per site (under 10 MB) is broadcast.
+BROADCAST_SITES = 100_000
+# Beyond that, the parts that each site's rows are dealt into.
+SITE_PARTS = 64
 
 LOG_COLUMNS = [
     "session_id", "station_id", "user_id", "connected_at_utc", "connected_at_local",
@@ -90,15 +94,38 @@ def site_window(catalog: DataFrame, site: str, start=None, end=None) -> SiteWind
     return SiteWindow(site, r["timezone"], r["s"], r["e"], r["t0"], r["t1"])
 
 
-def catalog_windows(catalog: DataFrame) -> DataFrame:
-    """Every site's whole-history window: start, end and the UTC bounds t0, t1."""
-    return catalog.select(
+def catalog_windows(catalog: DataFrame, start=None, end=None) -> DataFrame:
+    """Every site's window: start, end and the UTC bounds t0, t1.
+
+    Missing bounds default to each site's own first and last dates.
+    """
+    dated = catalog.select(
         "site", "timezone",
-        F.col("first_date").alias("start"),
-        F.col("last_date").alias("end"),
-        local_midnight_utc(F.col("first_date"), F.col("timezone")).alias("t0"),
-        local_midnight_utc(F.date_add("last_date", 1), F.col("timezone")).alias("t1"),
+        F.coalesce(F.lit(_as_date(start)).cast("date"), F.col("first_date")).alias("start"),
+        F.coalesce(F.lit(_as_date(end)).cast("date"), F.col("last_date")).alias("end"),
     )
+    return dated.select(
+        "*",
+        local_midnight_utc(F.col("start"), F.col("timezone")).alias("t0"),
+        local_midnight_utc(F.date_add("end", 1), F.col("timezone")).alias("t1"),
+    )
+
+
+def within_windows(rows: DataFrame, windows: DataFrame, instant: str) -> DataFrame:
+    """The rows whose ``instant`` lies in their site's window, never gathered by site.
+
+    The windows are counted first. Up to ``BROADCAST_SITES`` of them go to every task, so the rows
+    stay where they are. Beyond that, both sides are dealt by site and one of ``SITE_PARTS`` parts,
+    which splits a busy site over many tasks.
+    """
+    bounds = windows.select("site", "t0", "t1")
+    if bounds.count() <= BROADCAST_SITES:
+        joined = rows.join(F.broadcast(bounds), "site")
+    else:
+        part = F.pmod(F.xxhash64(instant), F.lit(SITE_PARTS)).cast("int").alias("part")
+        parts = bounds.select("*", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))).alias("part"))
+        joined = rows.select("*", part).join(parts, ["site", "part"])
+    return joined.filter((F.col(instant) >= F.col("t0")) & (F.col(instant) < F.col("t1"))).select(*rows.columns)
 
 
 def sessions_in_local_range(facts: DataFrame, window: SiteWindow) -> DataFrame:
@@ -156,21 +183,15 @@ def site_summary(facts: DataFrame, load: DataFrame, window: SiteWindow) -> DataF
     )
 
 
-def site_summaries_all(facts: DataFrame, load: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``site_summary`` for every catalog site over its own whole history, in one job.
+def site_summaries_all(facts: DataFrame, load: DataFrame, catalog: DataFrame, start=None, end=None) -> DataFrame:
+    """``site_summary`` for every catalog site in one job, each over its whole history by default.
 
-    The windows table has one row per site (adaptive execution broadcasts it when its measured
-    size allows); sessions and load
-    rows are aggregated per site before they meet, and every site keeps a row.
+    Sessions and load rows are aggregated per site before they meet, and every site keeps a row.
+    Pass a stored catalog, as its rows are counted first.
     """
-    windows = catalog_windows(catalog)
-    w = windows.select("site", "t0", "t1")
-
-    def in_range(c: str) -> Column:
-        return (F.col(c) >= F.col("t0")) & (F.col(c) < F.col("t1"))
-
-    sessions = facts.join(w, "site").filter(in_range("connected_at_utc")).groupBy("site").agg(*_session_measures())
-    peaks = load.join(w, "site").filter(in_range("interval_start_utc")).groupBy("site").agg(*_peak_measures())
+    windows = catalog_windows(catalog, start, end)
+    sessions = within_windows(facts, windows, "connected_at_utc").groupBy("site").agg(*_session_measures())
+    peaks = within_windows(load, windows, "interval_start_utc").groupBy("site").agg(*_peak_measures())
     out = windows.join(sessions, "site", "left").join(peaks, "site", "left")
     return out.select(
         "site", "start", "end",
@@ -250,13 +271,10 @@ def load_profile(load: DataFrame, catalog: DataFrame, window: SiteWindow) -> Dat
     ).orderBy("slot")
 
 
-def load_profiles_all_sites(load: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every site's 96-slot profile over its own whole date span, in one job."""
-    windows = catalog_windows(catalog)
-    w = windows.select("site", "t0", "t1")
-    rows = load.join(w, "site").filter(
-        (F.col("interval_start_utc") >= F.col("t0")) & (F.col("interval_start_utc") < F.col("t1")))
-    sums = _slot_sums(rows, ["site"])
+def load_profiles_all_sites(load: DataFrame, catalog: DataFrame, start=None, end=None) -> DataFrame:
+    """Every site's 96-slot profile in one job, each over its whole date span by default."""
+    windows = catalog_windows(catalog, start, end)
+    sums = _slot_sums(within_windows(load, windows, "interval_start_utc"), ["site"])
     weekdays, weekend = calendar_day_counts(F.col("start"), F.col("end"))
     spine = windows.select(
         "site", F.explode(F.sequence(F.lit(0), F.lit(95))).alias("slot"),
@@ -344,6 +362,17 @@ def session_page(facts: DataFrame, window: SiteWindow, station: str | None = Non
         .filter(F.col("position") <= F.lit(int(limit)))
 
 
+def first_pages_all_sites(facts: DataFrame, catalog: DataFrame, start=None, end=None, limit: int = 50) -> DataFrame:
+    """The first page of every site's session log.
+
+    Spark keeps only each task's newest ``limit`` rows of a site before it shuffles them.
+    """
+    newest = Window.partitionBy("site").orderBy(*_log_order())
+    return within_windows(facts, catalog_windows(catalog, start, end), "connected_at_utc") \
+        .select("site", F.row_number().over(newest).alias("position"), *LOG_COLUMNS) \
+        .filter(F.col("position") <= limit)
+
+
 def session_page_offset(facts: DataFrame, window: SiteWindow, page: int = 3, size: int = 50) -> DataFrame:
     """The same log order addressed by page number, with each row's place in the whole order."""
     if int(page) < 1:

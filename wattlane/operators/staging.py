@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ STAGED_COLUMNS = [
 FACT_COLUMNS = STAGED_COLUMNS + ["request_met", "overstayed"]
 
 
-def stage_sessions(bronze: DataFrame) -> DataFrame:
+def stage_sessions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Durations, idle time, local calendar fields, mean charging power and request fulfilment.
 
     A missing done time means charging lasted until disconnect. Hours are elapsed seconds over
     3600, so clock changes do not affect them; calendar fields come from the wall-clock
-    connection time in the session's own zone.
+    connection time in the session's own zone. ``keep`` names further columns to carry along.
     """
     done = F.coalesce(F.col("done_charging_time"), F.col("disconnect_time"))
     local = wall_clock(F.col("connection_time"), F.col("timezone"))
@@ -32,7 +34,7 @@ def stage_sessions(bronze: DataFrame) -> DataFrame:
         F.col("disconnect_time").alias("disconnected_at_utc"),
         done.alias("charging_done_at_utc"),
         local.alias("connected_at_local"),
-        "kwh_delivered", "kwh_requested", "minutes_available",
+        "kwh_delivered", "kwh_requested", "minutes_available", *keep,
         hours_between(F.col("connection_time"), F.col("disconnect_time")).alias("connected_hours"),
         hours_between(F.col("connection_time"), done).alias("charging_hours"),
     )
@@ -48,7 +50,7 @@ def stage_sessions(bronze: DataFrame) -> DataFrame:
         F.when(charging != 0, F.try_divide(kwh, charging)).alias("avg_charging_kw"),
         req.isNotNull().alias("has_request"),
         F.when(req > 0, F.least(F.try_divide(kwh, req), F.lit(1.0))).alias("request_fulfillment"),
-    ).select(*STAGED_COLUMNS)
+    ).select(*STAGED_COLUMNS, *keep)
 
 
 def session_facts(staged: DataFrame, met_threshold: float = 0.95, overstay_hours: float = 2.0) -> DataFrame:
@@ -63,10 +65,10 @@ def session_facts(staged: DataFrame, met_threshold: float = 0.95, overstay_hours
     })
 
 
-def request_shortfall(facts: DataFrame) -> DataFrame:
+def request_shortfall(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each session labelled 'no request', 'met' or 'short', with the kWh missing when short."""
     met = F.col("request_met")
     outcome = F.when(met.isNull(), "no request").when(met, "met").otherwise("short")
     shortfall = F.when(met == F.lit(False),
                        F.coalesce(F.col("kwh_requested"), F.lit(0.0)) - F.col("kwh_delivered"))
-    return facts.select("session_id", outcome.alias("outcome"), shortfall.alias("shortfall_kwh"))
+    return facts.select("session_id", outcome.alias("outcome"), shortfall.alias("shortfall_kwh"), *keep)

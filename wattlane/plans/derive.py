@@ -78,6 +78,15 @@ class Derived:
     def facts(self) -> DataFrame:
         return staging.session_facts(self.staged)
 
+    def store_facts(self) -> Derived:
+        """Store the session facts and derive what follows from the stored rows.
+
+        For queries that need several tables: the deduplication then runs once, not once per table.
+        """
+        self.facts = stage_table(self.facts, "facts")
+        self.staged = self.facts.select(*staging.STAGED_COLUMNS)
+        return self
+
     @cached_property
     def pieces(self) -> DataFrame:
         return intervals.spread_intervals(self.staged)

@@ -14,9 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.operators import audit, checks, dedupe, parse, report, site_queries as sq, staging, stay_model, validity
+from wattlane.operators import (
+    audit, checks, dedupe, parse, report, site_queries as sq, staging, stay_model, usage, validity,
+)
+from wattlane.operators.load_forecast import forecast_load
 from wattlane.plans import jobs
 from wattlane.plans.derive import Derived
+from wattlane.plans.ranking import global_positions
+from wattlane.plans.serving import SnapshotReader
 from wattlane.session import configure, work_dir
 from wattlane.sources import feed
 
@@ -206,12 +211,37 @@ def build_gated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_gated_snapshot(d.lines, d.files, _out(spark, "gated")).frame(spark)
 
 
+def _publish(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    d = _derived(spark, data_dir).store_facts()
+    return jobs.publish({
+        "session_facts": d.facts, "station_dim": d.stations, "daily_site": d.daily,
+        "station_utilization": d.utilization, "site_load": d.load, "site_catalog": d.catalog,
+    }, root)
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish(spark, data_dir, _out(spark, "snapshots"))
+
+
+def serve_site_pages(spark: SparkSession, data_dir: str, start="2026-03-02", end="2026-03-15") -> DataFrame:
+    """Publish once, then answer the page of every site from the published tables alone."""
+    root = _out(spark, "snapshots")
+    _publish(spark, data_dir, root)
+    return SnapshotReader(spark, root).site_pages(start, end)
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the session facts before and after the feed is merged in, and compare both versions."""
     d = _derived(spark, data_dir)
-    m = jobs.derive_marts(d.bronze)
-    tables = dict(m.by_name())
-    tables["site_catalog"] = d.catalog
-    return jobs.publish(tables, _out(spark, "snapshots"))
+    out, root = _out(spark, "merge"), _out(spark, "snapshots")
+
+    def published(bronze: DataFrame) -> DataFrame:
+        jobs.publish({"session_facts": staging.session_facts(staging.stage_sessions(bronze))}, root)
+        return SnapshotReader(spark, root).table("session_facts")
+
+    before = published(jobs.ingest(d.lines, d.files, out, classified=d.classified).bronze)
+    after = published(jobs.merge_feed(f"{out}/bronze", f"{out}/quarantine", feed.feed_lines(d.feed)))
+    return usage.restated_days(before, after)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +297,7 @@ def site_summary(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
 
 
 def site_summaries_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _derived(spark, data_dir)
+    d = _derived(spark, data_dir).store_facts()
     return sq.site_summaries_all(d.facts, d.load, d.catalog)
 
 
@@ -289,7 +319,7 @@ def profile_peaks(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
 
 
 def load_profiles_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _derived(spark, data_dir)
+    d = _derived(spark, data_dir).store_facts()
     return sq.load_profiles_all_sites(d.load, d.catalog)
 
 
@@ -339,6 +369,36 @@ def site_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.site_peak_concurrency(_derived(spark, data_dir).staged)
 
 
+def station_concurrency_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.station_concurrency(_derived(spark, data_dir).staged)
+
+
+def chargers_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.chargers_needed(_derived(spark, data_dir).store_facts().staged)
+
+
+def slow_charging_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _derived(spark, data_dir).store_facts()
+    return usage.slow_charging_peaks(d.staged, d.load)
+
+
+def request_vs_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.request_vs_departure(_derived(spark, data_dir).bronze)
+
+
+def idle_hours_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified drivers, ranked by the hours they stayed plugged in after charging."""
+    drivers = usage.idle_hours_by_driver(_derived(spark, data_dir).facts)
+    ranked = global_positions(drivers, [F.col("idle_hours").desc(), F.col("user_id").asc()])
+    return ranked.select(F.col("position").cast("int").alias("position"), *drivers.columns)
+
+
+def forecast_site_load(spark: SparkSession, data_dir: str,
+                       cut: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    d = _derived(spark, data_dir).store_facts()
+    return forecast_load(d.load, d.catalog, cut)
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.driver_summary(_derived(spark, data_dir).facts)
 

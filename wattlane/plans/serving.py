@@ -11,14 +11,24 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlane.operators import site_queries as sq
 from wattlane.plans.jobs import current_snapshot
 from wattlane.session import configure
 
 
+def _metrics(df: DataFrame, section: str, item: Column) -> DataFrame:
+    """One row for each measure (whole or decimal number) of each row."""
+    measures = [F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
+                for name, kind in df.dtypes if kind in ("bigint", "double")]
+    return df.select("site", F.lit(section).alias("section"), item.cast("string").alias("item"),
+                     F.inline(F.array(*measures)))
+
+
 @dataclass
 class SnapshotReader:
     spark: SparkSession
@@ -51,6 +61,26 @@ class SnapshotReader:
     def load_profile(self, site: str, start=None, end=None) -> DataFrame:
         return sq.load_profile(self.table("site_load"), self.table("site_catalog"), self.window(site, start, end))
 
+    def site_pages(self, start=None, end=None, limit: int = 50) -> DataFrame:
+        """What the page of every site shows, as one row per site, section, item and metric.
+
+        The sections are the summary, the load profile, the daily metrics and the newest ``limit``
+        sessions of the date range, and the stations over the whole history.
+        """
+        facts, load, catalog = (self.table(n) for n in ("session_facts", "site_load", "site_catalog"))
+        daily = self.table("daily_site").filter(
+            (F.col("local_date") >= F.coalesce(F.lit(start).cast("date"), F.col("local_date")))
+            & (F.col("local_date") <= F.coalesce(F.lit(end).cast("date"), F.col("local_date"))))
+        sections = [
+            ("summary", F.lit(""), sq.site_summaries_all(facts, load, catalog, start, end)),
+            ("load_profile", F.col("time"), sq.load_profiles_all_sites(load, catalog, start, end)),
+            ("daily", F.col("local_date"), daily),
+            ("sessions", F.col("session_id"), sq.first_pages_all_sites(facts, catalog, start, end, limit)),
+            ("stations", F.col("station_id"),
+             sq.station_listings(self.table("station_utilization"), self.table("station_dim"))),
+        ]
+        return reduce(DataFrame.unionByName, [_metrics(df, name, item) for name, item, df in sections])
+
     def station_listing(self, site: str) -> DataFrame:
         return sq.station_listing(self.table("station_utilization"), self.table("station_dim"),
                                   self.table("site_catalog"), site)
