@@ -1,13 +1,15 @@
 """Main text of web pages, from the place in the markup where a host's pages agree it lies.
 
-Pages of one host share templates. Every page scores its containers by the text they hold. Spark
-adds the scores up per host and generalised path (tags and classes without digits), and the winning
-path of the host says where to read on each of its pages. One odd page can't mislead itself.
+Pages of one host share templates. Every page votes for the innermost container around nearly all of
+its text. Spark counts the votes per host and generalised path (tags and classes without digits). A
+page is then read at the path that does best in both: votes of its host and share of its own text.
+One odd page can't mislead itself, and a host may have several templates.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?][^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPLITS = 64
+WHOLE = 0.9  # share of a page's text that its main container holds at least
+LEAST_VOTES = 0.02  # share of a host's pages that makes a path one of its templates
+OWN_VOTE = 0.1  # what a page's own choice counts beside the share of its host's votes
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -34,15 +39,19 @@ GROUPS = ({"p"}, {"li"}, {"td", "th"}, {"tr"}, {"dt", "dd"}, {"option"})
 CLOSES = {tag: group for group in GROUPS for tag in group}
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """The page's text blocks in order, without skipped parts: (path of the container, text).
+def blocks(html: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str]]]:
+    """The page's containers and, in order and without skipped parts, its text blocks.
 
-    The container is the outermost article or main element around the block, or else the nearest
-    container element. White space in a block is one space. A paragraph ends where the next starts.
+    A container is (number of the one around it, path, whether it is an article or main element), and
+    number 0 is the page. A block is (number of its container, text): the outermost article or main
+    element around it, or else the nearest container element. Articles side by side with one path are
+    one container. White space in a block is one space. A paragraph ends where the next starts.
     """
-    found: list[tuple[str, str]] = []
-    # Open elements: tag, path down to it, whether it is skipped, path of its container, in an article.
-    stack: list[tuple[str, str, bool, str, bool]] = [("", "", False, "", False)]
+    places: list[tuple[int, str, bool]] = [(0, "", False)]
+    articles: dict[tuple[int, str], int] = {}
+    found: list[tuple[int, str]] = []
+    # Open elements: tag, path down to it, whether it is skipped, number of its container, in an article.
+    stack: list[tuple[str, str, bool, int, bool]] = [("", "", False, 0, False)]
     parts: list[str] = []
     at = 0
 
@@ -91,51 +100,76 @@ def blocks(html: str) -> list[tuple[str, str]]:
             kind = re.sub(r"\d+", "", next((m[2] or m[3] or m[4] or "" for m in NAMES.finditer(tag[3]) if m[1].lower() == "class"), ""))
             path = f"{path}/{'.'.join([name, *kind.split()])}"
             if not inside:
-                container = path
-            inside = inside or name in ("article", "main")
+                inside = name in ("article", "main")
+                around, container = container, len(places)
+                if inside:
+                    container = articles.setdefault((around, path), container)
+                if container == len(places):
+                    places.append((around, path, inside))
         stack.append((name, path, skipped, container, inside))
         if name in RAW:
             close = re.compile(rf"</{name}\b", re.I).search(html, at)
             at = close.start() if close else len(html)
     end_block()
-    return found
+    return places, found
 
 
-def container_scores(html: str) -> dict[str, float]:
-    """Each container's share of the page's text, long blocks counting more than menus of short ones."""
-    scores: dict[str, float] = {}
-    for path, text in blocks(html):
-        scores[path] = scores.get(path, 0.0) + len(text) * (1.0 if len(text) >= 60 or text[-1] in ".!?" else 0.2)
-    total = sum(scores.values())
-    return {path: score / total for path, score in scores.items()}
+def main_container(places: list[tuple[int, str, bool]], found: list[tuple[int, str]]) -> tuple[int, list[float]]:
+    """The number of the page's main container, and the share of the text in and below each container.
 
-
-def main_text(html: str, path: str | None) -> str:
-    """The blocks under ``path``, or under the page's own best container where it has no such path."""
-    found = blocks(html)
-    if not any(p == path for p, _ in found):
-        scores = container_scores(html)
-        path = max(sorted(scores), key=scores.get, default=None)
-    return "\n".join(text for p, text in found if p == path)
+    It is the article with the most text or, if other text outweighs that, the innermost container
+    with at least ``WHOLE`` of all. Long blocks count more than menus of short ones.
+    """
+    own = [0.0] * len(places)
+    for place, text in found:
+        own[place] += len(text) * (1.0 if len(text) >= 60 or text[-1] in ".!?" else 0.2)
+    total, held = sum(own) or 1.0, own.copy()
+    for place in range(len(places) - 1, 0, -1):
+        held[places[place][0]] += held[place]
+    best = max(range(len(places)), key=own.__getitem__)
+    while best and not places[best][2] and held[best] < WHOLE * total:
+        best = places[best][0]
+    return best, [h / total for h in held]
+
+
+def main_text(html: str, votes: dict[str, float]) -> str:
+    """All blocks in and below the containers whose path does best, given each path's share of votes."""
+    places, found = blocks(html)
+    best, held = main_container(places, found)
+    chosen, most = places[best][1], 0.0
+    shares: dict[str, float] = {}
+    for (_, path, _), share in zip(places, held):
+        if path in votes or path == chosen:
+            shares[path] = shares.get(path, 0.0) + share
+    for path, share in sorted(shares.items()):
+        if (value := min(share, 1.0) * (votes.get(path, 0.0) + OWN_VOTE)) > most:
+            chosen, most = path, value
+    within = [False] * len(places)
+    for place, (around, path, _) in enumerate(places):
+        within[place] = path == chosen or within[around]
+    return "\n".join(text for place, text in found if within[place])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning container path of every host of ``pages`` (columns host, html)."""
+    """Every host's template paths with their shares of the votes, from ``pages`` (columns host, html)."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], float] = {}
+            votes: Counter[tuple[str, str]] = Counter()
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for path, share in container_scores(html.as_py()).items():
-                    votes[host, path] = votes.get((host, path), 0.0) + share
+                places, found = blocks(html.as_py())
+                if found:
+                    votes[host, places[main_container(places, found)[0]][1]] += 1
             if votes:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k[0] for k in votes]), pa.array([k[1] for k in votes]), pa.array(list(votes.values()))],
                     names=["host", "path", "votes"])
 
-    return (pages.select("host", "html").mapInArrow(score, "host string, path string, votes double")
-            .groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-            .groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")))
+    votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, votes long") \
+        .groupBy("host", "path").agg(F.sum("votes").alias("votes"))
+    return votes.join(votes.groupBy("host").agg(F.sum("votes").alias("all")), "host") \
+        .withColumn("share", F.col("votes") / F.col("all")).filter(F.col("share") >= LEAST_VOTES) \
+        .groupBy("host").agg(F.collect_list(F.struct("path", "share")).alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -150,12 +184,13 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py(), path) for html, path in zip(batch.column(2), batch.column(3).to_pylist())]
+            texts = [main_text(html.as_py(), {p["path"]: p["share"] for p in paths.as_py() or ()})
+                     for html, paths in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     # A host may have a third of all pages: each is dealt to one of SPLITS parts of its host.
     paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
     parted = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int"))
-    return parted.join(paths, ["host", "part"], "left").select("page_id", "url", "html", "path") \
+    return parted.join(paths, ["host", "part"], "left").select("page_id", "url", "html", "paths") \
         .mapInArrow(extract, "page_id long, url string, text string")
