@@ -26,25 +26,42 @@ def letters(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(small, pattern=r"\PL+", replacement=" "), " ")
 
 
+def equal_share(lengths: list[int], size: int) -> int:
+    """The most bytes that every text may give so that all fit into ``size``, each with a space."""
+    left = size
+    for k, length in enumerate(sorted(lengths)):
+        share = left // (len(lengths) - k) - 1
+        if length > share:
+            return max(0, share)
+        left -= length + 1
+    return max(lengths, default=0)
+
+
 def language_dictionaries(docs: DataFrame, size: int = 100_000, documents: int = 300) -> dict[str, bytes]:
     """A raw-content dictionary of at most ``size`` bytes for each ``lang``.
 
     About ``documents`` texts a language are drawn evenly by a hash of their ids, and an equal share
-    of the dictionary is cut from the start of each.
+    of the dictionary is cut from each, at a place that a hash chooses within the whole text.
     """
     known = docs.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
     wanted = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents / n))])
-    place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
+    place, start = (F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / (1 << 30) for salt in (11, 12))
+    # A piece is several times a text's share, as letters may be few in it.
+    pieces = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 6 * size // min(n, documents) + 1)])
+    piece = pieces[F.col("lang")]
+    begin = (start * F.greatest(F.length("text") - piece, F.lit(0))).cast("int") + 1
     rows = known.filter(place < wanted[F.col("lang")]) \
-        .select("lang", F.substring("text", 1, size // 50).alias("text"), place.alias("place")).collect()
+        .select("lang", F.col("text").substr(begin, piece.cast("int")).alias("text"), place.alias("place"), start.alias("start")).collect()
     found: dict[str, bytes] = {}
     for lang in sorted(counts):
-        texts = letters(pa.array([r["text"] for r in sorted(rows, key=lambda r: r["place"]) if r["lang"] == lang], pa.string()))
-        cut = max(200, 2 * size // max(1, len(texts)))
-        found[lang] = b" ".join(t.encode()[:cut] for t in texts.to_pylist())[:size]
+        own = sorted((r for r in rows if r["lang"] == lang), key=lambda r: r["place"])
+        texts = [t.encode() for t in letters(pa.array([r["text"] for r in own], pa.string())).to_pylist()]
+        share = equal_share([len(t) for t in texts], size)
+        begins = [int(r["start"] * max(0, len(t) - share)) for r, t in zip(own, texts)]
+        found[lang] = b" ".join(t[b:b + share] for t, b in zip(texts, begins))
     return found
 
 
