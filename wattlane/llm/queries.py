@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.llm import (
-    decontamination, fingerprints, html_text, language, line_dedup, near_duplicates, packing, quality, toxicity, warc,
+    decontamination, fill_in_middle, fingerprints, html_text, language, line_dedup, near_duplicates, packing,
+    piece_tokens, quality, toxicity, warc, whitening,
 )
 from wattlane.session import work_dir
 
@@ -99,3 +100,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids under the piece vocabulary, and the text they decode to, as digests."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    texts = piece_tokens.decode_texts(piece_tokens.encode_texts(table(spark, data_dir, "documents"), path), path)
+    digits = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def documents_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored again, as digests."""
+    cut = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore_order(F.col("text"), F.col("form"))
+    return cut.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"),
+                      F.col("middle_units").alias("middle_chars"), F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 16 leading components, whitened: one row for each."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")) \
+        .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                "whitened", explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
