@@ -147,3 +147,30 @@ def test_replicate_periods(spark, data_root):
     periods = 365 // span + 1
     assert out.count() == facts.count() * 2 * periods
     assert out.select("session_id").distinct().count() == out.count()
+
+
+def test_pages_by_index_equal_pages_by_offset(derived):
+    """First, middle and last pages and the one after, with keys stored before, at and after where pages begin."""
+    facts = derived.facts.filter(f"site = '{SITE}'").coalesce(1).cache()
+    index = sq.page_index(facts, step=7).coalesce(1).cache()
+    for start, end, size in [(None, None, 50), ("2025-10-01", "2026-02-15", 9), ("2020-01-01", "2020-01-02", 5)]:
+        w = sq.site_window(derived.catalog, SITE, start, end)
+        pages = -(-sq.session_candidates(facts, w).count() // size)
+        for page in {1, pages // 2 + 1, max(pages, 1), pages + 1}:
+            assert sq.session_page_by_index(facts, index, w, page, size).collect() \
+                == sq.session_page_offset(facts, w, page, size).collect()
+    with pytest.raises(ValueError):
+        sq.session_page_by_index(facts, index, w, page=0)
+
+
+def test_sessions_of_one_second_are_paged_by_id(spark):
+    """Made-up sessions that all connect at the same time."""
+    at = dt.datetime(2026, 1, 5, 12)
+    columns = {c: "cast(null as double)" for c in sq.LOG_COLUMNS} | {"session_id": "session_id", "connected_at_utc": "connected_at_utc"}
+    facts = spark.createDataFrame([("s", f"id{k:03d}", at) for k in range(40)], "site string, session_id string, connected_at_utc timestamp") \
+        .selectExpr("site", *[f"{v} as {k}" for k, v in columns.items()])
+    w = sq.SiteWindow("s", "UTC", at.date(), at.date(), 0, 4_000_000_000_000_000)
+    index = sq.page_index(facts, step=6)
+    found = [r.session_id for page in (1, 2, 6) for r in sq.session_page_by_index(facts, index, w, page, 7).collect()]
+    newest_first = [f"id{k:03d}" for k in reversed(range(40))]
+    assert found == newest_first[:14] + newest_first[35:]

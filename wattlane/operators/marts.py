@@ -56,9 +56,10 @@ def site_day_spans(staged: DataFrame) -> DataFrame:
     )
 
 
-def station_utilization(staged: DataFrame) -> DataFrame:
+def station_utilization(staged: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Occupied, charging and idle shares of each station over its site's observation window.
 
+    ``spans`` (site, days) may give the windows if ``staged`` holds only some of a site's sessions.
     Stations are aggregated before the join to the per-site spans, so only one row per
     station meets the (small, one row per site) span table.
     """
@@ -69,7 +70,7 @@ def station_utilization(staged: DataFrame) -> DataFrame:
         F.sum("idle_hours").alias("_idle"),
     )
     window_hours = F.col("days") * F.lit(24.0)
-    return per_station.join(site_day_spans(staged), "site").select(
+    return per_station.join(site_day_spans(staged) if spans is None else spans, "site").select(
         "station_id",
         "site",
         "sessions",

@@ -22,6 +22,8 @@ from wattlane.operators.marts import share_met, share_true
 # Largest and smallest page a session-log request may ask for.
 MAX_PAGE = 500
 MIN_PAGE = 1
+# Every so many rows of a site's session log, the page index stores a key.
+INDEX_STEP = 1000
 # Up to so many sites, a table with one narrow row per site (under 10 MB) is broadcast.
 BROADCAST_SITES = 100_000
 # Beyond that, the parts that each site's rows are dealt into.
@@ -373,19 +375,26 @@ def first_pages_all_sites(facts: DataFrame, catalog: DataFrame, start=None, end=
         .filter(F.col("position") <= limit)
 
 
-def session_page_offset(facts: DataFrame, window: SiteWindow, page: int = 3, size: int = 50) -> DataFrame:
-    """The same log order addressed by page number, with each row's place in the whole order."""
+def _checked_page(page: int, size: int) -> int:
+    """The number of rows before a page; ``ValueError`` if there is no such page."""
     if int(page) < 1:
         raise ValueError(f"page must be 1 or more, got {page}")
     if not MIN_PAGE <= int(size) <= MAX_PAGE:
         raise ValueError(f"size must be between {MIN_PAGE} and {MAX_PAGE}, got {size}")
-    skip = (int(page) - 1) * int(size)
-    rows = session_candidates(facts, window).orderBy(*_log_order()).offset(skip).limit(int(size)) \
-        .select(*LOG_COLUMNS)
+    return (int(page) - 1) * int(size)
+
+
+def _numbered(rows: DataFrame, skip: int) -> DataFrame:
     pos = F.row_number().over(Window.orderBy(*_log_order())) + F.lit(skip)
     return rows.select(pos.cast("int").alias("position"), *LOG_COLUMNS)
 
 
+def session_page_offset(facts: DataFrame, window: SiteWindow, page: int = 3, size: int = 50) -> DataFrame:
+    """The same log order addressed by page number, with each row's place in the whole order."""
+    skip = _checked_page(page, size)
+    return _numbered(session_candidates(facts, window).orderBy(*_log_order()).offset(skip).limit(int(size)), skip)
+
+
 def log_positions(sessions: DataFrame, keys: list[str]) -> DataFrame:
     """Number rows 1.. within each ``keys`` group in the session-log order, without one big task.
 
@@ -403,6 +412,46 @@ def log_positions(sessions: DataFrame, keys: list[str]) -> DataFrame:
         *sessions.columns, (F.col("offset") + F.col("rank_in_day")).alias("rank"))
 
 
+def page_index(facts: DataFrame, step: int = INDEX_STEP) -> DataFrame:
+    """Every ``step``-th key of each site's session log and its ``rank`` (1 is the newest session)."""
+    ranked = log_positions(facts.select("site", "session_id", "connected_at_utc"), ["site"])
+    return ranked.filter((F.col("rank") - 1) % step == 0)
+
+
+def session_page_by_index(facts: DataFrame, index: DataFrame, window: SiteWindow, page: int = 3,
+                          size: int = 50) -> DataFrame:
+    """``session_page_offset`` with the help of the log's stored ``page_index``.
+
+    The index tells between which two of its keys the page lies, so only the sessions between them are
+    read, however deep the page is. What precedes the window is counted the same way.
+    """
+    skip = _checked_page(page, size)
+    marks = index.filter(F.col("site") == F.lit(window.site)).select(
+        "rank", "session_id", F.unix_micros("connected_at_utc").alias("micros"))
+    mark = F.struct("rank", "micros", "session_id")
+
+    def reached(after) -> Column:
+        """From the key ``after`` on, itself included, in the log's order."""
+        t = F.timestamp_micros(F.lit(after["micros"]))
+        return (F.col("connected_at_utc") <= t) & ((F.col("connected_at_utc") < t) | (F.col("session_id") <= F.lit(after["session_id"])))
+
+    site = facts.filter(F.col("site") == F.lit(window.site))
+    newer = marks.filter(F.col("micros") >= window.t1_micros).agg(F.max(mark).alias("m")).first()["m"]
+    before = 0 if newer is None else newer["rank"] - 1 + site.filter(
+        reached(newer) & (F.col("connected_at_utc") >= window.t1)).count()
+    first, last = before + skip + 1, before + skip + int(size)
+    ends = marks.agg(F.max(F.when(F.col("rank") <= first, mark)).alias("start"),
+                     F.min(F.when(F.col("rank") > last, mark)).alias("end")).first()
+    rows = session_candidates(facts, window)
+    if ends["start"] is not None:
+        rows = rows.filter(reached(ends["start"]))
+    if ends["end"] is not None:
+        rows = rows.filter((F.col("connected_at_utc") >= F.timestamp_micros(F.lit(ends["end"]["micros"]))) & ~reached(ends["end"]))
+    # Rows of the range that precede the page; those before the window are filtered out already.
+    ahead = first - max(ends["start"]["rank"] if ends["start"] is not None else 1, before + 1)
+    return _numbered(rows.orderBy(*_log_order()).offset(ahead).limit(int(size)), skip)
+
+
 def page_through_sessions(facts: DataFrame, window: SiteWindow, limit: int = 37) -> DataFrame:
     """Every session of the site with the keyset page and place it gets when the whole log is
     walked with ``limit`` rows a page, starting from no cursor until a page has no successor.

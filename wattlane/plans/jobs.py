@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,25 +40,32 @@ PUBLISH_KEYS = {
     "site_catalog": ["site"],
 }
 # Tables laid out by site and then time, for the site queries that read them.
-SITE_TIME_LAYOUT = {"session_facts": "connected_at_utc", "site_load": "interval_start_utc"}
+SITE_TIME_LAYOUT = {"session_facts": "connected_at_utc", "site_load": "interval_start_utc",
+                    "session_page_index": "connected_at_utc"}
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 def write_site_time(df: DataFrame, path: str, time_col: str, mode: str = "overwrite",
-                    dynamic: bool = False) -> None:
+                    dynamic: bool = False, monthly: bool = False) -> None:
     """Write a table split by site, each file sorted by ``time_col``.
 
     Range partitioning on (site, time) spreads one large site over many tasks instead of
     giving each site a single task; adaptive execution sizes the ranges from the data.
+    ``monthly`` splits each site by the UTC month too, so that an update rewrites few months.
     """
-    laid_out = df.repartitionByRange("site", time_col).sortWithinPartitions("site", time_col)
-    writer = laid_out.write.mode(mode).partitionBy("site")
+    laid_out = df.withColumns({"month": month_of(time_col)} if monthly else {}) \
+        .repartitionByRange("site", time_col).sortWithinPartitions("site", time_col)
+    writer = laid_out.write.mode(mode).partitionBy("site", *(["month"] if monthly else []))
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
+def month_of(time_col: str) -> Column:
+    return F.date_format(time_col, "yyyy-MM")
+
+
 def read_site_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a site-partitioned table with its columns in their usual order."""
     return spark.read.parquet(path).select(*columns)
@@ -104,13 +111,19 @@ def ingest(lines: DataFrame, files: DataFrame, out_dir: str, classified: DataFra
 
 
 def merge_feed(bronze_dir: str, quarantine_dir: str, feed_lines: DataFrame) -> DataFrame:
+    """The bronze sessions after ``merge_feed_changes``."""
+    return merge_feed_changes(bronze_dir, quarantine_dir, feed_lines)[0]
+
+
+def merge_feed_changes(bronze_dir: str, quarantine_dir: str, feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert sessions from landed feed lines into an existing bronze folder.
 
     A feed copy replaces the stored one of its session id only if its origin is earlier, so the
     result equals a full ingest over both sets of lines, and repeating the merge changes nothing.
     Only the sites that gain or lose a row are rewritten (dynamic partition overwrite). If a site
     loses its last row, the whole table is rewritten, as an empty partition can't be. Bad feed items
-    are appended to the quarantine unless already there (keyed by origin).
+    are appended to the quarantine unless already there (keyed by origin). Returns the merged bronze and
+    the ids of the sessions that it added or replaced.
     """
     spark = feed_lines.sparkSession
     classified = classify_lines(feed_lines)
@@ -135,7 +148,8 @@ def merge_feed(bronze_dir: str, quarantine_dir: str, feed_lines: DataFrame) -> D
     existing = spark.read.schema(rejects.schema).parquet(quarantine_dir)
     fresh = stage_table(rejects.join(existing.select("site", "source"), ["site", "source"], "left_anti"), "fresh")
     fresh.write.mode("append").parquet(quarantine_dir)
-    return spark.read.schema(incoming.schema).parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
+    bronze = spark.read.schema(incoming.schema).parquet(bronze_dir).select(*parse.BRONZE_COLUMNS)
+    return bronze, winners.select("session_id")
 
 
 @dataclass
@@ -163,7 +177,7 @@ def derive_marts(bronze: DataFrame) -> Marts:
                  marts.station_utilization(staged), load)
 
 
-def write_marts(m: Marts, marts_dir: str) -> Marts:
+def write_marts(m: Marts, marts_dir: str, monthly: bool = False) -> Marts:
     """Write the five marts (fully replaced) and return frames reading the written tables.
 
     Session facts are written first and the other four marts are derived from the written
@@ -171,7 +185,7 @@ def write_marts(m: Marts, marts_dir: str) -> Marts:
     """
     spark = m.facts.sparkSession
     facts_path = os.path.join(marts_dir, "session_facts")
-    write_site_time(m.facts, facts_path, SITE_TIME_LAYOUT["session_facts"])
+    write_site_time(m.facts, facts_path, SITE_TIME_LAYOUT["session_facts"], monthly=monthly)
     facts = spark.read.schema(m.facts.schema).parquet(facts_path).select(*m.facts.columns)
     staged = facts.select(*staging.STAGED_COLUMNS)
     derived = {
@@ -184,7 +198,7 @@ def write_marts(m: Marts, marts_dir: str) -> Marts:
     for name, df in derived.items():
         path = os.path.join(marts_dir, name)
         if name in SITE_TIME_LAYOUT:
-            write_site_time(df, path, SITE_TIME_LAYOUT[name])
+            write_site_time(df, path, SITE_TIME_LAYOUT[name], monthly=monthly)
         else:
             df.write.mode("overwrite").parquet(path)
         written[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -266,9 +280,9 @@ def key_violations(df: DataFrame, key: list[str]) -> int:
     return int(df.filter(any_null).count()) + int(checks.check_unique(df, *key).count())
 
 
-def check_keys(tables: dict[str, DataFrame], version: str) -> None:
+def check_keys(tables: dict[str, DataFrame], version: str, keys: dict[str, list[str]] = PUBLISH_KEYS) -> None:
     """Raise ``PublishError`` if a written table breaks its key."""
-    for name, key in PUBLISH_KEYS.items():
+    for name, key in keys.items():
         if name in tables and key_violations(tables[name], key) > 0:
             raise PublishError(f"{name}: key {key} has null or repeated values; snapshot {version} not published")
 
@@ -278,7 +292,7 @@ def mark_published(spark: SparkSession, root: str, version: str) -> None:
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(os.path.join(root, version, "published"))
 
 
-def publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
+def publish(tables: dict[str, DataFrame], root: str, keys: dict[str, list[str]] = PUBLISH_KEYS) -> DataFrame:
     """Copy tables into a new versioned snapshot, check their keys, then switch readers over.
 
     The copy goes to a version folder no reader looks at; each written table is read back and
@@ -295,7 +309,7 @@ def publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
         else:
             df.write.mode("errorifexists").parquet(path)
         written[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    check_keys(written, version)
+    check_keys(written, version, keys)
     counts = table_counts(spark, written)
     mark_published(spark, root, version)
     return counts

@@ -20,10 +20,11 @@ from wattlane.operators import (
 from wattlane.operators.load_forecast import forecast_load
 from wattlane.plans import jobs
 from wattlane.plans.derive import Derived
+from wattlane.plans.mart_updates import update_marts
 from wattlane.plans.ranking import global_positions
 from wattlane.plans.serving import SnapshotReader
 from wattlane.session import configure, work_dir
-from wattlane.sources import feed
+from wattlane.sources import feed, tables
 
 # The site the one-site queries look at unless told otherwise: the busiest site.
 DEFAULT_SITE = "civic_main"
@@ -169,6 +170,16 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def update_marts_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the marts over the landed files, merge the feed in, and bring the marts up to date."""
+    d = _derived(spark, data_dir)
+    out = _out(spark, "merge")
+    bronze = jobs.ingest(d.lines, d.files, out, classified=d.classified).bronze
+    jobs.write_marts(jobs.derive_marts(bronze), f"{out}/marts", monthly=True)
+    merged, changed = jobs.merge_feed_changes(f"{out}/bronze", f"{out}/quarantine", feed.feed_lines(d.feed))
+    return update_marts(merged, changed, f"{out}/marts")
+
+
 # --- Checks -----------------------------------------------------------------------------------
 
 def check_energy_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,12 +222,15 @@ def build_gated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_gated_snapshot(d.lines, d.files, _out(spark, "gated")).frame(spark)
 
 
-def _publish(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, root: str, keys: dict[str, list[str]] = jobs.PUBLISH_KEYS) -> DataFrame:
+    """Publish the marts, the site table and the page index; returns the row counts of what has a key."""
     d = _derived(spark, data_dir).store_facts()
-    return jobs.publish({
+    counts = jobs.publish({
         "session_facts": d.facts, "station_dim": d.stations, "daily_site": d.daily,
         "station_utilization": d.utilization, "site_load": d.load, "site_catalog": d.catalog,
-    }, root)
+        "session_page_index": sq.page_index(d.facts),
+    }, root, keys)
+    return counts.filter(F.col("table_name").isin(list(keys)))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,22 +292,33 @@ def request_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Site queries -----------------------------------------------------------------------------
 
+def site_tables(spark: SparkSession, data_dir: str) -> SnapshotReader:
+    """The published tables of a data folder, which all queries about one site read.
+
+    If none were published for the folder's present files, they are published now. So the first request
+    after new files pays for a build, and every later one, of other sessions too, reads only its site.
+    """
+    configure(spark)
+    root = work_dir(spark, "published", tables.files_digest(spark, f"{data_dir}/session_lines.parquet"))
+    if jobs.current_snapshot(spark, root) is None:
+        # A site's stations are listed even if another site has a station of the same name.
+        _publish(spark, data_dir, root, jobs.PUBLISH_KEYS | {"station_utilization": ["station_id", "site"]})
+    return SnapshotReader(spark, root)
+
+
 def sessions_in_local_range(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                             start="2025-10-27", end="2025-11-09") -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.sessions_in_local_range(d.facts, sq.site_window(d.catalog, site, start, end))
+    return site_tables(spark, data_dir).sessions_in_local_range(site, start, end)
 
 
 def daily_range(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                 start="2025-10-27", end="2025-11-09") -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.daily_range(d.daily, sq.site_window(d.catalog, site, start, end))
+    return site_tables(spark, data_dir).daily_range(site, start, end)
 
 
 def site_summary(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                  start="2025-10-27", end="2025-11-09") -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.site_summary(d.facts, d.load, sq.site_window(d.catalog, site, start, end))
+    return site_tables(spark, data_dir).site_summary(site, start, end)
 
 
 def site_summaries_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,14 +328,13 @@ def site_summaries_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_day_counts(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                         start="2026-03-02", end="2026-03-15") -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.calendar_day_counts_for(d.catalog, sq.site_window(d.catalog, site, start, end))
+    reader = site_tables(spark, data_dir)
+    return sq.calendar_day_counts_for(reader.table("site_catalog"), reader.window(site, start, end))
 
 
 def load_profile(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                  start="2026-03-02", end="2026-03-15") -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.load_profile(d.load, d.catalog, sq.site_window(d.catalog, site, start, end))
+    return site_tables(spark, data_dir).load_profile(site, start, end)
 
 
 def profile_peaks(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
@@ -328,8 +352,7 @@ def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_listing(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.station_listing(d.utilization, d.stations, d.catalog, site)
+    return site_tables(spark, data_dir).station_listing(site)
 
 
 def station_listings_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,20 +366,17 @@ def rank_stations(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
 
 def session_page(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, start=None, end=None,
                  station: str | None = None, limit: int = 50, after: tuple | None = None) -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.session_page(d.facts, sq.site_window(d.catalog, site, start, end), station, limit, after)
+    return site_tables(spark, data_dir).session_page(site, start, end, station, limit, after)
 
 
 def session_page_offset(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE, start="2025-10-01",
                         end="2026-03-31", page: int = 3, size: int = 50) -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.session_page_offset(d.facts, sq.site_window(d.catalog, site, start, end), page, size)
+    return site_tables(spark, data_dir).session_page_by_number(site, start, end, page, size)
 
 
 def page_through_sessions(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE,
                           limit: int = 37) -> DataFrame:
-    d = _derived(spark, data_dir)
-    return sq.page_through_sessions(d.facts, sq.site_window(d.catalog, site), limit)
+    return site_tables(spark, data_dir).page_through_sessions(site, limit)
 
 
 # --- Analyses ---------------------------------------------------------------------------------

@@ -52,6 +52,16 @@ class SnapshotReader:
                      after: tuple | None = None) -> DataFrame:
         return sq.session_page(self.table("session_facts"), self.window(site, start, end), station, limit, after)
 
+    def session_page_by_number(self, site: str, start=None, end=None, page: int = 1, size: int = 50) -> DataFrame:
+        return sq.session_page_by_index(self.table("session_facts"), self.table("session_page_index"),
+                                        self.window(site, start, end), page, size)
+
+    def page_through_sessions(self, site: str, limit: int = 50) -> DataFrame:
+        return sq.page_through_sessions(self.table("session_facts"), self.window(site), limit)
+
+    def sessions_in_local_range(self, site: str, start=None, end=None) -> DataFrame:
+        return sq.sessions_in_local_range(self.table("session_facts"), self.window(site, start, end))
+
     def daily_range(self, site: str, start=None, end=None) -> DataFrame:
         return sq.daily_range(self.table("daily_site"), self.window(site, start, end))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +55,15 @@ def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_pages")
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of a table's place and the name, size and time of each of its files."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join([path, *sorted(found)]).encode()).hexdigest()
