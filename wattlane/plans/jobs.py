@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlane.operators import checks, dedupe, intervals, marts, parse, report, staging, validity
+from wattlane.operators.refresh_history import refresh_history
 from wattlane.plans.stage import stage_table
 from wattlane.sources import feed
 
@@ -368,6 +369,20 @@ def land_feed(pages: DataFrame, raw_dir: str) -> DataFrame:
     return lines.withColumnRenamed("record", "body")
 
 
+def replay_daily_refreshes(lines: DataFrame, files: DataFrame, pages: DataFrame, raw_dir: str) -> DataFrame:
+    """What each daily refresh loaded, with the feed ranges that were in place then.
+
+    Every complete run is stored below ``raw_dir`` once, like a raw file, and read back from there.
+    """
+    spark = lines.sparkSession
+    runs, run_lines = feed.complete_runs(pages)
+    runs = stage_table(runs, "runs")
+    run_lines.repartition("site", "file_name").sortWithinPartitions("site", "file_name", "line_no") \
+        .write.mode("overwrite").partitionBy("site").parquet(raw_dir)
+    landed = spark.read.schema(run_lines.schema).parquet(raw_dir).select(*lines.columns)
+    return refresh_history(files, classify_lines(lines), runs, classify_lines(landed))
+
+
 def daily_refresh(lines: DataFrame, files: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
     """Land complete feed ranges, then run the gated build over all raw lines together."""
     spark = lines.sparkSession

@@ -263,6 +263,12 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_refresh(d.lines, d.files, d.feed, _out(spark, "daily"))
 
 
+def replay_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily refresh since the first download loaded."""
+    d = _derived(spark, data_dir)
+    return jobs.replay_daily_refreshes(d.lines, d.files, d.feed, _out(spark, "raw_feed"))
+
+
 def build_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_report_tables(jobs.derive_marts(_derived(spark, data_dir).bronze), _out(spark, "report"))
 

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 RANGE_KEY = ["site", "range_start", "range_end"]
 
-# The parts of a successful response body the landing needs; items stay JSON text.
+# The parts of a successful response body the landing needs; items keep their JSON types.
 PAGE_BODY = T.StructType([
-    T.StructField("_items", T.ArrayType(T.StringType())),
+    T.StructField("_items", T.ArrayType(T.VariantType())),
     T.StructField("_links", T.StructType([
         T.StructField("next", T.StructType([T.StructField("href", T.StringType())])),
     ])),
@@ -43,13 +43,6 @@ def fetch_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def _item_text(item: Column) -> Column:
-    """An item's JSON text. Spark returns the bare content of text items, and no text for a null."""
-    quoted = F.concat(F.lit('"'), F.regexp_replace(item, r'(["\\\\])', r"\\$1"), F.lit('"'))
-    plain = item.rlike(r"^(\{|\[|-?[0-9][0-9.eE+-]*$|true$|false$)")
-    return F.when(item.isNull(), F.lit("null")).when(plain, item).otherwise(quoted)
-
-
 def _run_pages(runs: DataFrame) -> DataFrame:
     """Per run and page: the last successful response (the winner) and its parse outcome."""
     ok = runs.filter(F.col("http_status") == 200)
@@ -61,7 +54,7 @@ def _run_pages(runs: DataFrame) -> DataFrame:
         *RANGE_KEY, "run", "page_no",
         (F.col("w.parsed").isNotNull() & items.isNotNull()).alias("parses"),
         F.col("w.parsed._links.next").isNotNull().alias("has_next"),
-        F.transform(items, _item_text).alias("items"),
+        F.transform(items, lambda item: F.coalesce(F.to_json(item), F.lit("null"))).alias("items"),
     )
 
 
@@ -101,22 +94,40 @@ def landed_file_name(start, end) -> F.Column:
     return F.concat(F.date_format(start, "yyyy-MM-dd"), F.lit("_"), F.date_format(end, "yyyy-MM-dd"), F.lit(".jsonl"))
 
 
+def _run_lines(page_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per item of each run, with its place across the run's pages (line_no)."""
+    chosen = page_rows.join(runs.select(*RANGE_KEY, "run"), [*RANGE_KEY, "run"])
+    before = Window.partitionBy(*RANGE_KEY, "run").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(F.size("items")).over(before), F.lit(0))
+    with_offset = chosen.select(*RANGE_KEY, "run", "page_no", "items", offset.alias("offset"))
+    return with_offset.select(*RANGE_KEY, "run", "offset", F.posexplode("items").alias("pos", "record")) \
+        .select(*RANGE_KEY, "run", (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("line_no"), "record")
+
+
 def land_feed_pages(pages: DataFrame) -> DataFrame:
     """One raw line per item of each range's landed run, numbered across the run's pages."""
     runs = fetch_runs(pages)
     page_rows = _run_pages(runs)
-    landed = _landed_runs(_run_status(runs, page_rows)).select(*RANGE_KEY, "run")
-    chosen = page_rows.join(landed, [*RANGE_KEY, "run"])
-    before = Window.partitionBy(*RANGE_KEY).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.size("items")).over(before), F.lit(0))
-    with_offset = chosen.select(*RANGE_KEY, "page_no", "items", offset.alias("offset"))
-    items = with_offset.select(*RANGE_KEY, "offset", F.posexplode("items").alias("pos", "record"))
-    return items.select(
-        "site",
-        landed_file_name(F.col("range_start"), F.col("range_end")).alias("file_name"),
-        (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "record",
-    )
+    return _run_lines(page_rows, _landed_runs(_run_status(runs, page_rows))).select(
+        "site", landed_file_name(F.col("range_start"), F.col("range_end")).alias("file_name"), "line_no", "record")
+
+
+def complete_runs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every complete run, and the raw lines of all of them, each run as a file of its own.
+
+    The runs have their range, ``file_name``, the time ``finished`` and ``replaced``, the time at which a
+    later complete run of the same range was there (null for the last one).
+    """
+    runs = fetch_runs(pages)
+    page_rows = _run_pages(runs)
+    found = _run_status(runs, page_rows).filter("complete")
+    name = F.concat(F.date_format("range_start", "yyyy-MM-dd"), F.lit("_"), F.date_format("range_end", "yyyy-MM-dd"),
+                    F.lit("_"), F.unix_micros("range_start").cast("string"), F.lit("_"), F.unix_micros("range_end").cast("string"),
+                    F.lit("_run"), F.col("run").cast("string"), F.lit(".jsonl")).alias("file_name")
+    later = Window.partitionBy(*RANGE_KEY).orderBy("last")
+    spans = found.select(*RANGE_KEY, name, F.col("last.fetched_at").alias("finished"),
+                         F.lead("last.fetched_at").over(later).alias("replaced"))
+    return spans, _run_lines(page_rows, found).select("site", name, "line_no", F.col("record").alias("body"))
 
 
 def feed_lines(pages: DataFrame) -> DataFrame:
