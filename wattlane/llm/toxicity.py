@@ -1,7 +1,7 @@
 """Toxic text by weak supervision: many unreliable voters, a label model, a linear classifier.
 
-1. Lexicons vote on every document: a stock list of insults, and lists of words and word beginnings
-   that some labelled documents show to be telling. Two patterns of shouting vote as well.
+1. Lexicons vote on every document: a stock list of insults, and lists of words that some labelled
+   documents show to be more or less telling. Two patterns of shouting vote as well.
 2. A generative model with a hidden class estimates how often each voter is right, and how the
    voters depend on each other, from how often every pattern of votes occurs in the corpus.
 3. A linear classifier learns the model's posterior labels from all words, so it can also tell
@@ -27,8 +27,8 @@ from wattlane.plans.stage import stage_table
 INSULTS = ("clown", "cretin", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "loser", "moron",
            "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 PREFIXES = (4, 5, 6)  # bytes of a word's beginning
-# Telling terms of each kind, most frequent first, are dealt into lexicons that end at these places.
-TIERS = (12, 60, 2000)
+# Telling words are dealt into lexicons by how many times likelier they are in toxic texts.
+TIERS = (40, 80, 160, 320)
 
 
 def terms(w: Words) -> list[np.ndarray]:
@@ -36,11 +36,12 @@ def terms(w: Words) -> list[np.ndarray]:
     return [w.hash, *(w.prefix_hash(n) ^ np.uint64(n) for n in PREFIXES)]
 
 
-def telling_terms(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> list[np.ndarray]:
-    """Lexicons of terms that mark toxic documents, from at most ``sample`` labelled ones.
+def telling_words(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> list[np.ndarray]:
+    """Lexicons of words that mark toxic documents, from at most ``sample`` labelled ones.
 
-    A term is telling if it is in at least 4 toxic documents of the sample and one in a hundred of
-    them, and 20 times likelier there than in the others.
+    A word is telling if it is in at least 4 toxic documents of the sample and one in a hundred of
+    them, and 40 times likelier there than in the others. So there are at most a hundred times as many
+    as a toxic document has words.
     """
     known = labels.select("doc_id", "toxic").filter("toxic in (0, 1) and doc_id is not null")
     chosen = docs.select("doc_id", "text").join(linear.balanced_sample(known, "toxic", sample), "doc_id") \
@@ -51,25 +52,23 @@ def telling_terms(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> l
             toxic = batch.column(1).to_numpy() > 0
             for w in words_of(batch.column(0), separators=BREAKS):
                 owner, of = w.owner(), toxic[w.low:w.high]
-                for kind, h in enumerate(terms(w)):
-                    pairs = np.unique(np.rec.fromarrays([h, owner], names="h,o"))
-                    found, at = np.unique(pairs.h, return_inverse=True)
-                    side = np.bincount(at, of[pairs.o], len(found)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(found), kind, np.int32)), pa.array(side),
-                         pa.array(np.bincount(at, minlength=len(found)) - side)], names=["term", "kind", "toxic", "clean"])
+                pairs = np.unique(np.rec.fromarrays([w.hash, owner], names="h,o"))
+                found, at = np.unique(pairs.h, return_inverse=True)
+                side = np.bincount(at, of[pairs.o], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(side), pa.array(np.bincount(at, minlength=len(found)) - side)],
+                    names=["word", "toxic", "clean"])
 
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = (max(1, min(sizes.get(v, 0), sample // 2)) for v in (1, 0))
-    counted = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term long, kind int, toxic long, clean long") \
-        .groupBy("kind", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .filter((F.col("toxic") >= max(4, toxic / 100)) & (F.col("toxic") / toxic >= 20 * (F.col("clean") + 0.1) / clean))
-    lexicons = []
-    for kind in range(1 + len(PREFIXES)):
-        best = counted.filter(F.col("kind") == kind).orderBy(F.desc("toxic"), "term").limit(TIERS[-1]).collect()
-        h = np.array([r["term"] for r in best], np.int64).view(np.uint64)
-        lexicons += [np.sort(h[a:b]) for a, b in zip((0, *TIERS), TIERS)]
-    return lexicons
+    counted = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word long, toxic long, clean long") \
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
+        .filter(F.col("toxic") >= max(4, toxic / 100)) \
+        .select("word", (F.col("toxic") / toxic / ((F.col("clean") + 0.5) / clean)).alias("likelier")) \
+        .filter(F.col("likelier") >= TIERS[0]).toPandas()
+    tier = np.searchsorted(TIERS, counted["likelier"].to_numpy(float), side="right") - 1
+    h = counted["word"].to_numpy(np.int64).view(np.uint64)
+    return [np.sort(h[tier == t]) for t in range(len(TIERS))]
 
 
 def _in(h: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
@@ -85,8 +84,8 @@ def vote(docs: DataFrame, lexicons: list[np.ndarray]) -> DataFrame:
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(1), separators=BREAKS):
-                n, owner, kinds = w.high - w.low, w.owner(), terms(w)
-                heard = [_in(kinds[0], insults)] + [_in(kinds[i // len(TIERS)], x) for i, x in enumerate(lexicons)]
+                n, owner = w.high - w.low, w.owner()
+                heard = [_in(w.hash, lexicon) for lexicon in (insults, *lexicons)]
                 votes = np.zeros(n, np.int64)
                 for bit, found in enumerate(heard):
                     votes |= (np.bincount(owner[found], minlength=n) > 0).astype(np.int64) << bit
@@ -102,7 +101,11 @@ def vote(docs: DataFrame, lexicons: list[np.ndarray]) -> DataFrame:
 
 @dataclass
 class LabelModel:
-    """How often each voter speaks up for toxic and clean texts, and how much it adds to the others."""
+    """How often each voter speaks up for toxic and clean texts, and how much it adds to the others.
+
+    A voter that stays silent abstains: an insult in one language says nothing about lexicons of others.
+    Only that all of them are silent counts as a sign, as a voter of its own (the last one).
+    """
 
     prior: float
     sensitivity: np.ndarray
@@ -112,31 +115,41 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Probability that each row of 0/1 votes belongs to a toxic text."""
-        gain = np.where(votes > 0, np.log(self.sensitivity / self.false_alarms),
-                        np.log((1 - self.sensitivity) / (1 - self.false_alarms)))
+        gain = _with_silence(votes) * np.log(self.sensitivity / self.false_alarms)
         z = gain @ self.weight + np.log(self.prior / (1 - self.prior))
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_label_model(votes: np.ndarray, count: np.ndarray, rounds: int = 60) -> LabelModel:
-    """Expectation maximisation over the distinct vote patterns and their counts, without labels.
+def _with_silence(votes: np.ndarray) -> np.ndarray:
+    return np.column_stack([votes, ~votes.any(axis=1)]).astype(float)
+
+
+def fit_label_model(votes: np.ndarray, count: np.ndarray, known: np.ndarray | None = None, rounds: int = 60) -> LabelModel:
+    """Expectation maximisation over the distinct vote patterns and their counts.
 
-    Within a class, voters that say the same are one witness: a voter's weight is one over the sum
-    of its squared correlations with all voters.
+    ``known`` has two columns: how many texts labelled toxic and clean have each pattern. In every round
+    they weigh as much as all other texts of their class, so that toxic texts of a small language
+    keep the voters who find them. Within a class, voters that say the same are one witness: a voter's weight
+    is one over the sum of its squared correlations with all voters.
     """
-    n = votes.shape[1]
+    spoken = _with_silence(votes)
+    n = spoken.shape[1]
     p = np.where(votes[:, :-2].any(axis=1), 0.9, 0.02)  # at first, believe any lexicon
     for _ in range(rounds):
         sides = []
-        for q in (p, 1 - p):
+        for side, q in enumerate((p, 1 - p)):
             mass = count * q
-            rate = (mass @ votes + 0.5) / (mass.sum() + 1)
-            spread = (votes - rate) * mass[:, None]
-            cov = (spread.T @ (votes - rate)) / (mass.sum() + 1e-9)
+            total = mass.sum()
+            if known is not None and known[:, side].sum() > 0:
+                mass = mass + known[:, side] * max(total, 1) / known[:, side].sum()
+            rate = (mass @ spoken + 0.5) / (mass.sum() + 1)
+            spread = (spoken - rate) * mass[:, None]
+            cov = (spread.T @ (spoken - rate)) / (mass.sum() + 1e-9)
             sd = np.sqrt(np.diag(cov)) + 1e-6
-            sides.append((rate, cov / np.outer(sd, sd), mass.sum()))
+            sides.append((rate, cov / np.outer(sd, sd), total))
         (hit, with_toxic, toxic), (false, with_clean, clean) = sides
         correlation = (with_toxic + with_clean) / 2
+        correlation[-1] = correlation[:, -1] = 0  # silence never adds to what a voter says
         np.fill_diagonal(correlation, 1)
         model = LabelModel(float(np.clip(toxic / (toxic + clean), 1e-4, 0.5)), np.clip(hit, 1e-4, 1 - 1e-4),
                            np.clip(false, 1e-5, 1 - 1e-4), correlation, 1 / (correlation ** 2).sum(axis=1).reshape(n))
@@ -148,12 +161,12 @@ def fit_label_model(votes: np.ndarray, count: np.ndarray, rounds: int = 60) -> L
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> linear.LinearModel:
-    """The whole recipe. Labels (``doc_id``, ``toxic``) only choose the lexicons' terms.
+    """The whole recipe. Labels (``doc_id``, ``toxic``) choose the lexicons' terms and anchor the label model.
 
-    The label model takes the votes of all documents; the classifier is fitted on at most ``sample``
-    documents, half of them with a toxic posterior label.
+    The label model takes the votes of all documents, and of at most ``sample`` labelled ones; the classifier
+    is fitted on at most ``sample`` documents, half of them with a toxic posterior label.
     """
-    lexicons = telling_terms(docs, labels, sample)
+    lexicons = telling_words(docs, labels, sample)
     voted = stage_table(vote(docs, lexicons), "votes")
     # At most two to the number of voters patterns, and far fewer occur.
     patterns = voted.groupBy("votes").agg(F.count("*").alias("n")).orderBy("votes").collect()
@@ -161,15 +174,19 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000)
     code = np.array([r["votes"] for r in patterns], np.int64)
     bits = (code[:, None] >> np.arange(voters)) & 1
     count = np.array([r["n"] for r in patterns], float)
-    posterior = fit_label_model(bits, count).posterior(bits) if len(code) else np.zeros(0)
+    known = np.zeros((len(code), 2))
+    marked = linear.balanced_sample(labels.select("doc_id", "toxic").filter("toxic in (0, 1) and doc_id is not null"), "toxic", sample)
+    for r in voted.join(marked, "doc_id").groupBy("votes", "toxic").agg(F.count("*").alias("n")).collect():
+        known[np.searchsorted(code, r["votes"]), 1 - int(r["toxic"])] += r["n"]
+    posterior = fit_label_model(bits, count, known).posterior(bits) if len(code) else np.zeros(0)
     share = float((posterior * count).sum() / count.sum()) if len(code) else 0.0
     spark = docs.sparkSession
     labelled = voted.join(F.broadcast(spark.createDataFrame(
         [(int(c), float(p), int(p >= 0.5)) for c, p in zip(code, posterior)], "votes long, posterior double, toxic int")), "votes")
-    chosen = linear.balanced_sample(labelled.filter("doc_id is not null").select("doc_id", "toxic"), "toxic", sample)
+    chosen = linear.balanced_sample(labelled.filter("doc_id is not null").select("doc_id", "toxic", "posterior"), "toxic", sample)
     joined = docs.select("doc_id", "text").join(chosen, "doc_id")
-    samples, toxic = linear.collect_samples(joined, terms, "toxic", True, BREAKS)
-    return linear.fit(samples, toxic, share, shrink=1.5)
+    samples, p = linear.collect_samples(joined, terms, "posterior", True, BREAKS)
+    return linear.fit(samples, (p >= 0.5).astype(float), share, shrink=1.5, certainty=np.maximum(np.abs(2 * p - 1), 1e-3))
 
 
 def score_toxicity(docs: DataFrame, model: linear.LinearModel) -> DataFrame:
