@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.operators import (
-    audit, checks, dedupe, parse, report, site_queries as sq, staging, stay_model, usage, validity,
+    active_drivers, audit, checks, dedupe, field_profile, parse, report, site_queries as sq, staging, station_health,
+    stay_model, usage, validity,
 )
 from wattlane.operators.load_forecast import forecast_load
 from wattlane.plans import jobs
@@ -23,6 +24,7 @@ from wattlane.plans.derive import Derived
 from wattlane.plans.mart_updates import update_marts
 from wattlane.plans.ranking import global_positions
 from wattlane.plans.serving import SnapshotReader
+from wattlane.plans.stage import stage_table
 from wattlane.session import configure, work_dir
 from wattlane.sources import feed, tables
 
@@ -58,6 +60,12 @@ def flag_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.classified.filter(F.col("error").isNull()).select(*parse.LINE_KEY, "session_id", "reasons")
 
 
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type of the raw records, and when each first landed."""
+    d = _derived(spark, data_dir)
+    return field_profile.raw_field_profile(d.scanned, d.files)
+
+
 def bronze_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _derived(spark, data_dir).bronze
 
@@ -408,6 +416,24 @@ def slow_charging_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.slow_charging_peaks(d.staged, d.load)
 
 
+def charging_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.charging_time_limits(_derived(spark, data_dir).store_facts().staged)
+
+
+def station_power_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_health.power_drops(_derived(spark, data_dir).staged)
+
+
+def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_health.silent_stations(_derived(spark, data_dir).store_facts().staged)
+
+
+def rolling_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct drivers of the last 7 and 30 days, answered from stored daily summaries."""
+    summaries = stage_table(active_drivers.driver_summaries(_derived(spark, data_dir).facts), "driver_summaries")
+    return active_drivers.rolling_active_drivers(summaries)
+
+
 def request_vs_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.request_vs_departure(_derived(spark, data_dir).bronze)
 

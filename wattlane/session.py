@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 # Settings every job needs: instants are handled in UTC, adaptive execution re-plans joins
 # and partition counts from runtime statistics, and Parquet instants are written as
 # TIMESTAMP_MICROS so that row-group statistics can prune time ranges. Partition folders keep their
-# names as text: a site may be called '0100'.
+# names as text: a site may be called '0100'. Of a key repeated in a JSON object, the last value counts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
