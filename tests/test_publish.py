@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from helpers import UTC, session
 
 from wattlane.operators import site_queries as sq
 from wattlane.plans import jobs
 from wattlane.plans.derive import Derived
 from wattlane.plans.serving import SnapshotReader
+from wattlane.sources.tables import RAW_FILES, SESSION_LINES
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,34 @@ def test_gated_build_statuses(spark, derived, tmp_path):
     assert result.published == (result.status == "ok")
     empty = derived.lines.limit(0)
     assert jobs.build_gated_snapshot(empty, derived.files, str(tmp_path / "empty")).status == "empty"
+
+
+def _lines(spark, rows: list[tuple[str, str]]):
+    """Raw lines of one file a site from made-up sessions."""
+    return spark.createDataFrame([(site, "a.jsonl", k + 1, body) for k, (site, body) in enumerate(rows)], SESSION_LINES).coalesce(1)
+
+
+def test_gated_build_ends_in_each_status(spark, tmp_path):
+    """Clean sessions publish; two cars at one charger all day fail a check, and the snapshot before stays readable."""
+    out, start = str(tmp_path / "gated"), dt.datetime(2026, 1, 5, 18, tzinfo=UTC)
+    clean = [("one", session("a", "st1", start, 2, 5.0, 1)), ("two", session("b", "st2", start, 3, 6.0, 1))]
+    files = spark.createDataFrame([(s, "a.jsonl", start, 1) for s in ("one", "two")], RAW_FILES)
+    first = jobs.build_gated_snapshot(_lines(spark, clean), files, out)
+    assert (first.status, first.loaded, first.failed_checks, first.published) == ("ok", 2, 0, True)
+    shared = [("one", session(i, "st1", start, 20, 5.0, 1)) for i in ("c", "d")]
+    second = jobs.build_gated_snapshot(_lines(spark, clean + shared), files, out)
+    assert (second.status, second.loaded, second.published) == ("failed", 4, False) and second.failed_checks > 0
+    assert jobs.build_gated_snapshot(_lines(spark, [("one", "no session")]), files, out).status == "empty"
+    kept = SnapshotReader(spark, os.path.join(out, "snapshots")).table("session_facts")
+    assert {r.session_id for r in kept.collect()} == {"a", "b"}
+
+
+def test_ingest_replaces_the_earlier_bronze(spark, tmp_path):
+    """Made-up sessions of two sites, then of one: the other site's folder is gone."""
+    out, start = str(tmp_path / "ingest"), dt.datetime(2026, 1, 5, 18, tzinfo=UTC)
+    files = spark.createDataFrame([("one", "a.jsonl", start, 1)], RAW_FILES)
+    both = [("one", session("a", "st1", start, 2, 5.0)), ("two", session("b", "st2", start, 3, 6.0))]
+    assert jobs.ingest(_lines(spark, both), files, out).bronze.count() == 2
+    again = jobs.ingest(_lines(spark, both[:1]), files, out)
+    assert [r.session_id for r in again.bronze.collect()] == ["a"]
+    assert [d for d in os.listdir(f"{out}/bronze") if d.startswith("site=")] == ["site=one"]
