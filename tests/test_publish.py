@@ -93,3 +93,19 @@ def test_ingest_replaces_the_earlier_bronze(spark, tmp_path):
     again = jobs.ingest(_lines(spark, both[:1]), files, out)
     assert [r.session_id for r in again.bronze.collect()] == ["a"]
     assert [d for d in os.listdir(f"{out}/bronze") if d.startswith("site=")] == ["site=one"]
+
+
+def test_report_tables_need_passing_checks(spark, tmp_path):
+    """Made-up sessions: after a failed check, the report of the run before is still there."""
+    out, start = str(tmp_path / "report"), dt.datetime(2026, 1, 5, 18, tzinfo=UTC)
+    clean = [("one", session("a", "st1", start, 2, 5.0, 1))]
+    shared = clean + [("one", session(i, "st1", start, 20, 5.0, 1)) for i in ("c", "d")]
+
+    def build(rows):
+        classified = jobs.classify_lines(_lines(spark, rows))
+        return {r.table_name: r.rows for r in jobs.build_report_tables(jobs.dedupe.bronze_sessions(jobs.dedupe.kept_copies(classified)), out).collect()}
+
+    assert set(build(clean)) == set(jobs.REPORT_NAMES)
+    assert build(shared) == {}
+    summary = spark.read.parquet(f"{out}/report/fleet_summary").first()
+    assert summary["sessions"] == 1

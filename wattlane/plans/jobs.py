@@ -243,6 +243,18 @@ def write_report_tables(m: Marts, report_dir: str) -> DataFrame:
     return table_counts(spark, written)
 
 
+def build_report_tables(bronze: DataFrame, out_dir: str) -> DataFrame:
+    """Build the marts, check them, and write the report tables only if every check passes.
+
+    Returns the row count of each table written: none after a failed check, and the report of an
+    earlier run stays as it was.
+    """
+    m, _ = build_marts(bronze, os.path.join(out_dir, "marts"))
+    if run_data_checks(bronze, m).filter(~F.col("passed")).isEmpty():
+        return write_report_tables(m, os.path.join(out_dir, "report"))
+    return table_counts(bronze.sparkSession, {})
+
+
 # --- Publishing -----------------------------------------------------------------------------
 
 class PublishError(RuntimeError):

@@ -278,7 +278,7 @@ def replay_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.write_report_tables(jobs.derive_marts(_derived(spark, data_dir).bronze), _out(spark, "report"))
+    return jobs.build_report_tables(_derived(spark, data_dir).bronze, _out(spark, "report"))
 
 
 # --- Report tables ----------------------------------------------------------------------------
