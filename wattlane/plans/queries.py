@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.operators import (
-    active_drivers, audit, checks, dedupe, field_profile, parse, report, site_queries as sq, staging, station_health,
-    stay_model, usage, validity,
+    active_drivers, audit, checks, dedupe, download_coverage, field_profile, parse, report, site_capacity,
+    site_queries as sq, staging, station_health, stay_model, usage, validity,
 )
 from wattlane.operators.load_forecast import forecast_load
 from wattlane.plans import jobs
@@ -119,6 +119,12 @@ def feed_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_fetch_status(_derived(spark, data_dir).feed)
 
 
+def missing_download_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of each site that neither a complete file nor a landed feed range covers."""
+    d = _derived(spark, data_dir)
+    return download_coverage.missing_download_ranges(d.files, feed.feed_fetch_status(d.feed))
+
+
 def land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir)
     landed = jobs.land_feed(d.feed, _out(spark, "raw_feed"))
@@ -416,6 +422,11 @@ def slow_charging_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.slow_charging_peaks(d.staged, d.load)
 
 
+def least_site_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the lowest peak that controlled charging could have reached."""
+    return site_capacity.least_site_peak(_derived(spark, data_dir).staged)
+
+
 def charging_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.charging_time_limits(_derived(spark, data_dir).store_facts().staged)
 
