@@ -67,7 +67,9 @@ def least_site_peak(staged: DataFrame, minutes: int = 15) -> DataFrame:
                                          rows["energy"].to_numpy())
         return pd.DataFrame({"site": rows["site"].iloc[:1], "kwh": level, "first": origin + start, "last": origin + end})
 
-    return stays.groupBy("site").applyInPandas(peak, "site string, kwh double, first long, last long").select(
+    # A given number of partitions keeps the sites apart: their few rows take long to sweep.
+    parts = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stays.repartition(parts, "site").groupBy("site").applyInPandas(peak, "site string, kwh double, first long, last long").select(
         "site", (F.col("kwh") / hours).alias("least_peak_kw"),
         F.timestamp_seconds(F.col("first") * width).alias("span_start"),
         F.timestamp_seconds((F.col("last") + 1) * width).alias("span_end"))
