@@ -16,12 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Different texts under one id are different documents: ``version`` is the hash of the text.
+DOCUMENT = ["doc_id", "version"]
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that has a word: its hash, its place, and the words up to its end."""
     line = F.trim("line")
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("doc_id", "pos", F.xxhash64(line).alias("hash"),
+    return (docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+            .select(*DOCUMENT, "pos", F.xxhash64(line).alias("hash"),
                     (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
                     (F.length(line) > 0).alias("filled"))
             .filter("filled").drop("filled"))
@@ -29,8 +32,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     """The shortest runs of at least ``min_words`` words that start, or end, at each line."""
-    of_doc = Window.partitionBy("doc_id")
-    placed = lines.withColumn("stop", F.sum("words").over(of_doc.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))) \
+    of_doc = Window.partitionBy(*DOCUMENT)
+    # A repeated row has its lines at the same places, where they count once.
+    once = lines.withColumn("before", F.lag("pos").over(of_doc.orderBy("pos"))) \
+        .filter("before is null or before < pos").drop("before")
+    placed = once.withColumn("stop", F.sum("words").over(of_doc.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("begin", F.col("stop") - F.col("words"))
     onward = of_doc.orderBy("begin").rangeBetween(0, min_words - 1)
     back = of_doc.orderBy("stop").rangeBetween(1 - min_words, 0)
@@ -41,22 +47,26 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
                         F.min("pos").over(frame).alias("first"), F.max("pos").over(frame).alias("last"),
                         F.sum("words").over(frame).alias("words"))
 
-    return (placed.select("doc_id", run(onward).alias("onward"), run(back).alias("back"))
-            .select("doc_id", F.explode(F.array("onward", "back")).alias("run"))
-            .select("doc_id", "run.*").filter(F.col("words") >= min_words).drop("words").distinct())
+    return (placed.select(*DOCUMENT, run(onward).alias("onward"), run(back).alias("back"))
+            .select(*DOCUMENT, F.explode(F.array("onward", "back")).alias("run"))
+            .select(*DOCUMENT, "run.*").filter(F.col("words") >= min_words).drop("words").distinct())
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Per document with repeats, ``runs``: the ranges of line numbers (from 0) to delete, in order."""
+    """Per document with repeats, ``runs``: the ranges of line numbers (from 0) to delete, in order.
+
+    ``docs`` has ``doc_id``, ``version`` and ``text``.
+    """
     runs = _runs(_lines(docs), min_words)
     shared = runs.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").select("fingerprint")
     matched = runs.join(shared, "fingerprint")
-    origin = matched.groupBy("content").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"),
+    origin = matched.groupBy("content").agg(F.min(F.struct(*DOCUMENT, "first", "last")).alias("origin"),
                                             F.count("*").alias("n")).filter("n > 1").drop("n")
     # A run that overlaps its own first copy is part of that copy.
     later = matched.join(origin, "content").filter(
-        (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last")))
-    ranges = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"))
+        (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("version") != F.col("origin.version"))
+        | (F.col("first") > F.col("origin.last")))
+    ranges = later.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"))
     kind = "array<struct<first:int,last:int>>"
     joined = F.aggregate("ranges", F.array().cast(kind), lambda done, r: F.when(
         (F.size(done) > 0) & (r["first"] <= F.element_at(done, -1)["last"] + 1),
@@ -64,27 +74,30 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             F.element_at(done, -1)["first"].alias("first"),
             F.greatest(F.element_at(done, -1)["last"], r["last"]).alias("last")))),
     ).otherwise(F.concat(done, F.array(r))).cast(kind))
-    return ranges.select("doc_id", joined.alias("runs"))
+    return ranges.select(*DOCUMENT, joined.alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", runs_col: str = "removed_runs") -> DataFrame:
     """Delete later copies of passages of at least ``min_words`` words from every document.
 
     The copy with the least document id, and the least line in it, stays. Lines are compared
     without the white space around them; words are what single spaces part; blank lines neither
     break a passage nor count. Returns all columns of ``docs`` with the text changed, and
-    ``removed_runs``, the ranges of line numbers deleted (empty if none). Null texts stay null,
-    texts that repeat completely become empty, and rows without an id stay as they are. Rows that
-    repeat an id count as one document, whose lines are those of all its rows.
+    ``runs_col``, the ranges of line numbers deleted (empty if none), in place of a column of that name.
+    Null texts stay null, texts that repeat completely become empty, and rows without an id stay as
+    they are. Rows with the same id and text are one document and are cleaned alike. Different texts
+    under one id are cleaned as different documents, in a fixed order.
     """
-    runs = repeated_runs(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-                         .filter("doc_id is not null"), min_words).toDF("repeat_id", "removed_runs")
-    docs = docs.drop("removed_runs")
-    found, text = runs["removed_runs"], docs[text_col]
+    version = F.xxhash64(F.col(text_col).cast("string"))
+    runs = repeated_runs(docs.select(F.col(id_col).alias("doc_id"), version.alias("version"), F.col(text_col).cast("string").alias("text"))
+                         .filter("doc_id is not null"), min_words).toDF("repeat_id", "repeat_version", "repeats")
+    docs = docs.drop(runs_col)
+    found, text = runs["repeats"], docs[text_col]
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists(
         found, lambda r: (i >= r["first"]) & (i <= r["last"])))
     cleaned = F.when(found.isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return docs.join(runs, docs[id_col] == runs["repeat_id"], "left").select(
+    same = (docs[id_col] == runs["repeat_id"]) & (F.xxhash64(text.cast("string")) == runs["repeat_version"])
+    return docs.join(runs, same, "left").select(
         *[cleaned.alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns],
-        F.coalesce(found, F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"))
+        F.coalesce(found, F.array().cast("array<struct<first:int,last:int>>")).alias(runs_col))
