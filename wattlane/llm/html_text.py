@@ -3,7 +3,8 @@
 Pages of one host share templates. Every page votes for the innermost container around nearly all of
 its text. Spark counts the votes per host and generalised path (tags and classes without digits). A
 page is then read at the path that does best in both: votes of its host and share of its own text.
-One odd page can't mislead itself, and a host may have several templates.
+One odd page can't mislead itself, and a host may have several templates, however rare: a path that
+holds much less of the page's text than its own main container never wins.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlane.plans.stage import stage_table
+
 # A comment, a tag with its attributes, or a declaration.
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?][^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPLITS = 64
 WHOLE = 0.9  # share of a page's text that its main container holds at least
 LEAST_VOTES = 0.02  # share of a host's pages that makes a path one of its templates
+LEAST_SHARE = 1 / 3  # of the text in the page's own main container, what another path must hold to replace it
+BROADCAST_CHARS = 32_000_000  # size up to which the paths of all hosts go to every executor
 OWN_VOTE = 0.1  # what a page's own choice counts beside the share of its host's votes
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -142,7 +147,7 @@ def main_text(html: str, votes: dict[str, float]) -> str:
         if path in votes or path == chosen:
             shares[path] = shares.get(path, 0.0) + share
     for path, share in sorted(shares.items()):
-        if (value := min(share, 1.0) * (votes.get(path, 0.0) + OWN_VOTE)) > most:
+        if share >= LEAST_SHARE * held[best] and (value := min(share, 1.0) * (votes.get(path, 0.0) + OWN_VOTE)) > most:
             chosen, most = path, value
     within = [False] * len(places)
     for place, (around, path, _) in enumerate(places):
@@ -189,8 +194,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    # A host may have a third of all pages: each is dealt to one of SPLITS parts of its host.
-    paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
-    parted = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int"))
-    return parted.join(paths, ["host", "part"], "left").select("page_id", "url", "html", "paths") \
+    paths = stage_table(host_paths(pages), "host_paths")
+    size = paths.agg(F.sum(F.length("host") + F.length(F.to_json("paths")))).first()[0] or 0
+    if size <= BROADCAST_CHARS:
+        joined = pages.join(F.broadcast(paths), "host", "left")
+    else:
+        # A host may have a third of all pages: each is dealt to one of SPLITS parts of its host.
+        parts = paths.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+        joined = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int")) \
+            .join(parts, ["host", "part"], "left")
+    return joined.select("page_id", "url", "html", "paths") \
         .mapInArrow(extract, "page_id long, url string, text string")
