@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.read_records(warc.normalise_archives(whole, folder))
 
     def page(column: str) -> Column:
-        return F.substring_index(column, ":", -1).cast("long")
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))

@@ -29,6 +29,7 @@ from wattlane.plans.stage import stage_table
 
 GZIP = 31  # zlib's number for a gzip header
 CHUNK = 1 << 20
+BROADCAST_COPIES = 200_000  # about 20 MB
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
 RECORD_SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, payload binary, "
@@ -205,15 +206,20 @@ def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Records for ``write_archives`` from pages (page_id, url, html); null html is an empty payload.
 
     Of equal payloads of at least ``least_bytes`` the page with the largest id keeps its own, and
-    the others refer to it. Digests are compared, so page text isn't shuffled to find equal ones.
+    the others refer to it. Pages without an id keep their own payload, and their record's name ends
+    with the colon. Equal pages are found by their digests. Up to ``BROADCAST_COPIES`` digests of
+    repeated payloads are sent to the pages; beyond that, both are shuffled.
     """
     def name(page: Column) -> Column:
-        return F.concat(F.lit("urn:page:"), page.cast("string"))
+        return F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")))
 
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     copies = pages.filter(F.length("payload") >= least_bytes).groupBy("digest") \
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).filter("n > 1").select("digest", "kept")
+    copies = stage_table(copies, "copied_payloads")
+    if copies.count() <= BROADCAST_COPIES:
+        copies = F.broadcast(copies)
     refers_to = F.when(F.col("kept") != F.col("page_id"), name(F.col("kept")))
     return pages.join(copies, "digest", "left").select(name(F.col("page_id")).alias("record_id"), "uri", "payload",
                                                        refers_to.alias("refers_to"))
