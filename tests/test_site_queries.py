@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from wattlane.operators import site_queries as sq
+from wattlane.operators import audit, site_queries as sq
 from wattlane.plans import queries as q
 from wattlane.plans.derive import Derived
 
@@ -149,6 +149,19 @@ def test_replicate_periods(spark, data_root):
     assert out.select("session_id").distinct().count() == out.count()
 
 
+def test_copies_are_dealt_into_tasks(spark):
+    """Made-up facts in one partition: thousands of copies of each row are too much work for one task."""
+    same = {c: "cast(null as double)" for c in ("connected_hours", "charging_hours", "kwh_delivered", "kwh_requested")}
+    facts = spark.range(2000).coalesce(1).selectExpr(
+        "concat('id', id) as session_id", "'st' as station_id", "'u' as user_id", "timestamp'2026-01-05 12:00:00' as connected_at_utc",
+        "timestamp_ntz'2026-01-05 04:00:00' as connected_at_local", "true as request_met", *[f"{v} as {k}" for k, v in same.items()])
+    assert audit.replicate_sessions(facts).rdd.getNumPartitions() > 30
+    copies = audit.replicate_sessions(facts.filter("session_id = 'id7'"), sites=2, years=1).filter("session_id like 'id7-2-3%'")
+    moved = {r.session_id: (r.site, r.station_id, r.connected_at_local) for r in copies.collect()}
+    assert len(moved) == 1 + 10 + 66  # periods 3, 30 to 39 and 300 to 365
+    assert moved["id7-2-31"] == ("site_002", "st-2", dt.datetime(2026, 2, 5, 4))
+
+
 def test_pages_by_index_equal_pages_by_offset(derived):
     """First, middle and last pages and the one after, with keys stored before, at and after where pages begin."""
     facts = derived.facts.filter(f"site = '{SITE}'").coalesce(1).cache()
