@@ -52,3 +52,20 @@ def test_late_file_after_a_restart(spark, tmp_path):
     assert same(landing.stream_quarantine(spark, out), validity.quarantine_rows(classified))
     assert same(landing.stream_file_quality(spark, out, listing), dedupe.file_quality(listing, lines, classified, kept))
     assert same(landing.stream_ingest_stats(spark, out, listing), dedupe.ingest_stats(listing, classified))
+
+
+def test_many_small_files_are_packed(spark, tmp_path):
+    """Made-up files, too many for a folder each: they land in a few packs, and each is taken once."""
+    packs, out, progress = (str(tmp_path / p) for p in ("packs", "out", "progress"))
+    lines = spark.createDataFrame([("s", f"{n:03d}.jsonl", k + 1, body) for n in range(100) for k, body in enumerate(
+        ["", session(f"id{n}", "st1", START, 2, 5.0), "not json", session("all", "st1", START, 2, n / 10)])], SESSION_LINES)
+    listing = spark.createDataFrame([("s", f"{n:03d}.jsonl", START, 1) for n in range(100)], RAW_FILES)
+    for part in ("file_name >= '050'", "file_name < '050'"):
+        landing.pack_files(lines, listing.filter(part), packs)
+        landing.run_landing_stream(spark, packs, out, progress, files_per_batch=2, packed=True)
+    assert len([f for f in os.listdir(packs) if f.endswith(".parquet")]) < 25
+    assert {r.session_id: r.kwh_delivered for r in landing.stream_bronze(spark, out).collect()} \
+        == {"all": 0.0} | {f"id{n}": 5.0 for n in range(100)}
+    quality = landing.stream_file_quality(spark, out, listing).drop("site", "landed_at").collect()
+    assert sorted(map(tuple, quality)) == [(f"{n:03d}.jsonl", 1, 3, 1, 0) for n in range(100)]
+    assert {r.source for r in landing.stream_quarantine(spark, out).collect()} == {f"{n:03d}.jsonl:3" for n in range(100)}
