@@ -14,9 +14,10 @@
 6. What is left in buckets of several classes is settled without chance: similar texts must share
    one of their rarest shingles, so every pair of different classes that does is checked.
 
-A shingle's inverse document frequency is level until a shingle is in over ``common`` of all
-documents, and falls beyond that. A steeper curve would weigh what a big group of near copies
-shares below the few words that differ, and so take the group apart.
+A shingle's document frequency counts texts that are not near copies of each other: of a big group
+of near copies, nearly all but one are left out. Otherwise what the group shares would weigh less than
+the few words that differ, and the group would fall apart. Inverse frequencies fall with every
+shingle in over ``common`` of these texts; rarer ones all weigh 1, so that only few need to be known.
 """
 
 from __future__ import annotations
@@ -30,13 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlane.llm.components import connected_components
-from wattlane.llm.words import mix, shingles, words_of
+from wattlane.llm.words import Words, mix, shingles, words_of
 from wattlane.plans.stage import stage_table
+from wattlane.session import limit_batches
 
-TABLE_ROWS = 1 << 16  # rows of random variates; two parts of a shingle's hash choose one each
+TABLE_ROWS = 1 << 15  # rows of random variates; two parts of a shingle's hash choose one each
 BLOCK = 1 << 14  # shingles sampled at once
 SLOTS = 1 << 20  # counters that tell rare shingles from frequent ones
+FINE_SLOTS = 1 << 22  # counters that single out what may be common
 SLACK = 1e-6  # for rounding in sums of weights
+FEWEST = 10  # a shingle in no more texts than this is never common, however small the corpus
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -60,7 +64,7 @@ class Sampler:
     """Consistent weighted samples of ``size`` positions for each text.
 
     The variate c, gamma distributed with shape 2, is the sum of two exponential ones from different
-    rows. That gives each of 2^32 pairs of rows its own values, so even texts that use every row have
+    rows. That gives each of 2^30 pairs of rows its own values, so even texts that use every row have
     equal samples only where they share shingles.
     """
 
@@ -105,69 +109,85 @@ def _counted(h: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return count[at]
 
 
+def _texts_with(w: Words, size: int) -> np.ndarray:
+    """The shingles of a slice of texts, once for each text that has them."""
+    h, first = shingles(w, size)
+    owner = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
+    return h[np.unique(mix(h ^ (owner * _SALT)), return_index=True)[1]]
+
+
 def common_shingles(docs: DataFrame, size: int, common: float) -> dict[int, float]:
-    """Inverse document frequencies of shingles that are in over ``common`` of all documents.
+    """Inverse document frequencies of shingles that are in over ``common`` of the documents.
 
-    A first pass names candidates: tasks report what is frequent in their blocks of documents, and of
-    a shingle that is common overall, that is at least a quarter of ``common``. At most
-    (4 * shingles per document / common) shingles can reach it, whatever the size of the corpus. A
-    second pass counts exactly those in all documents.
+    Such a shingle is in over ``common`` of the documents of at least one task. A first pass finds these by
+    slots of their hashes, and a second one counts the shingles in the slots found. At most (shingles per
+    document / common) can be common, whatever the size of the corpus, and only these are gathered.
     """
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, texts = np.zeros(FINE_SLOTS, np.int32), 0
         for batch in batches:
-            parts, texts = [], batch.num_rows
+            texts += batch.num_rows
             for w in words_of(batch.column(0)):
-                h, first = shingles(w, size)
-                owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                _, at = np.unique(mix(h ^ (owner.astype(np.uint64) * _SALT)), return_index=True)
-                found, count = np.unique(h[at], return_counts=True)
-                # A slice is a block of documents too; drop what can't matter before adding up.
-                keep = count >= common / 4 * (w.high - w.low)
-                parts.append((found[keep], count[keep]))
-            h = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint64)])
-            n = np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)])
-            found, at = np.unique(h, return_inverse=True)
-            total = np.bincount(at, n, len(found)).astype(np.int64)
-            keep = total >= common / 2 * texts
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(found[keep].view(np.int64), 0)), pa.array(np.append(total[keep], 0)),
-                 pa.array(np.append(np.zeros(keep.sum(), np.int64), texts))], names=["shingle", "docs", "rows"])
-
-    counts = docs.select("text").mapInArrow(frequent, "shingle long, docs long, rows long") \
-        .groupBy("shingle").agg(F.sum("docs").alias("docs"), F.sum("rows").alias("rows"))
-    rows = counts.crossJoin(F.broadcast(counts.agg(F.sum("rows").alias("total")))) \
-        .filter(F.col("docs") >= F.col("total") * common / 4).filter("docs > 0").collect()
-    if not rows:
-        return {}
-    total, named = rows[0]["total"], np.sort(np.array([r["shingle"] for r in rows], np.int64).view(np.uint64))
+                slot, n = np.unique(_texts_with(w, size) & np.uint64(FINE_SLOTS - 1), return_counts=True)
+                total[slot.astype(np.int64)] += n.astype(np.int32)
+        bits = np.packbits(total > common * texts, bitorder="little").view(np.int64)
+        place = np.flatnonzero(bits)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bits[place])], names=["place", "bits"])
 
-    def count_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs_with = np.zeros(len(named), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(0)):
-                h, first = shingles(w, size)
-                at = np.minimum(np.searchsorted(named, h), len(named) - 1)
-                hit = np.flatnonzero(named[at] == h)
-                owner = np.searchsorted(first, hit, side="right") - 1
-                docs_with += np.bincount(np.unique(owner * len(named) + at[hit]) % len(named), minlength=len(named))
-        yield pa.RecordBatch.from_arrays([pa.array(named.view(np.int64)), pa.array(docs_with)], names=["shingle", "docs"])
+                h = _texts_with(w, size)
+                slot = (h & np.uint64(FINE_SLOTS - 1)).astype(np.int64)
+                h, n = np.unique(h[(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], names=["shingle", "docs"])
+
+    total, texts = docs.count(), docs.select("text")
+    least = max(FEWEST, total * common)
+    if total <= least:
+        return {}
+    slots = texts.mapInArrow(find, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(FINE_SLOTS // 64, np.int64)
+    words[slots["place"].to_numpy()] = slots["bits"].to_numpy()
+    bitmap = words.view(np.uint8)
+    found = texts.mapInArrow(count, "shingle long, docs long").groupBy("shingle") \
+        .agg(F.sum("docs").alias("docs")).filter(F.col("docs") > least).toArrow()
+    idf = np.log(total / found["docs"].to_numpy()) / np.log(total / least)
+    return dict(zip(found["shingle"].to_pylist(), np.maximum(0.1, idf).tolist()))
 
-    exact = docs.select("text").mapInArrow(count_named, "shingle long, docs long").groupBy("shingle") \
-        .agg(F.sum("docs").alias("docs")).filter(F.col("docs") > total * common).collect()
-    return {r["shingle"]: max(0.1, np.log(total / r["docs"]) / np.log(1 / common)) for r in exact}
 
+def buckets_of(distinct: DataFrame) -> DataFrame:
+    """One row (doc_id, band, bucket) for each bucket of every text that has words."""
+    return distinct.filter("key_a != 0 or key_b != 0").select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
 
-def signatures(docs: DataFrame, weights: Weights, size: int, bands: int, rows: int) -> DataFrame:
-    """Per document: a 128-bit key of its shingles (key_a, key_b) and one bucket per band."""
+
+def unlike_earlier(buckets: DataFrame, least_shared: float) -> DataFrame:
+    """The texts (doc_id) that share fewer than ``least_shared`` of their buckets with earlier texts."""
+    first = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("first"))
+    return buckets.join(first, ["band", "bucket"]).groupBy("doc_id") \
+        .agg(F.count_if(F.col("first") < F.col("doc_id")).alias("shared")).filter(F.col("shared") < least_shared).select("doc_id")
+
+
+def signatures(docs: DataFrame, weights: Weights, size: int, bands: int, rows: int, changed: bool = False) -> DataFrame:
+    """Per document: a 128-bit key of its shingles (key_a, key_b) and one bucket per band.
+
+    With ``changed``, only documents with a common shingle; the weights don't matter to the others.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = sampler_of(bands * rows)
         for batch in batches:
             for w in words_of(batch.column(1)):
                 h, first = shingles(w, size)
-                texts = w.high - w.low
-                owner = np.repeat(np.arange(texts), np.diff(first))
-                value = sampler.sample(h, _counted(h, owner) * weights.of(h), owner, texts).view(np.uint32)
+                idf, count, which = weights.of(h), np.diff(first), np.arange(w.high - w.low)
+                if changed:
+                    which = np.unique(np.repeat(which, count)[idf != 1])
+                    keep = np.repeat(np.isin(np.arange(len(count)), which), count)
+                    h, idf, count = h[keep], idf[keep], count[which]
+                    first = np.append(0, np.cumsum(count))
+                texts = len(which)
+                owner = np.repeat(np.arange(texts), count)
+                value = sampler.sample(h, _counted(h, owner) * idf, owner, texts).view(np.uint32)
                 bucket = np.zeros((texts, bands), np.uint64) + np.arange(bands, dtype=np.uint64)
                 for k in range(rows):
                     bucket = mix(bucket * _SALT + value[:, k::rows])
@@ -176,7 +196,7 @@ def signatures(docs: DataFrame, weights: Weights, size: int, bands: int, rows: i
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(h ^ salt), dtype=np.uint64)])
                     keys.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(w.low, texts), *map(pa.array, keys),
+                    [batch.column(0).take(pa.array(w.low + which)), *map(pa.array, keys),
                      pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * bands),
                                               pa.array(bucket.view(np.int64).ravel()))],
                     names=["doc_id", "key_a", "key_b", "buckets"])
@@ -345,7 +365,7 @@ def joined_by_rare_shingles(texts: DataFrame, buckets: DataFrame, docs: DataFram
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, bands: int = 16,
-                           rows: int = 4, common: float = 0.35, passes: int = 3,
+                           rows: int = 4, common: float = 0.001, passes: int = 3,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``, the least id of its class.
 
@@ -358,11 +378,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_wor
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .filter("doc_id is not null")
-    weights = Weights(common_shingles(docs, shingle_words, common))
-    signed = stage_table(signatures(docs, weights, shingle_words, bands, rows), "signatures")
+    limit_batches(docs.sparkSession)
+    signed = stage_table(signatures(docs, Weights({}), shingle_words, bands, rows), "signatures")
     distinct = stage_table(signed.groupBy("key_a", "key_b").agg(
         F.min_by("buckets", "doc_id").alias("buckets"), F.min("doc_id").alias("doc_id")), "distinct")
-    buckets = distinct.filter("key_a != 0 or key_b != 0").select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
+    counted = stage_table(unlike_earlier(buckets_of(distinct), bands * similarity ** rows), "counted")
+    weights = Weights(common_shingles(docs.join(counted, "doc_id", "left_semi"), shingle_words, common))
+    if len(weights.hash):
+        anew = signatures(docs, weights, shingle_words, bands, rows, changed=True)
+        distinct = stage_table(distinct.withColumn("turn", F.lit(0)).unionByName(anew.withColumn("turn", F.lit(1)))
+                               .groupBy("key_a", "key_b").agg(F.max_by("buckets", "turn").alias("buckets"),
+                                                              F.min("doc_id").alias("doc_id")), "distinct")
+    buckets = buckets_of(distinct)
     # A bucket's partner is random but the same for all its texts, and differs between bands.
     partners = buckets.groupBy("band", "bucket").agg(
         F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("partner"), F.count("*").alias("n")).filter("n > 1")
