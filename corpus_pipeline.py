@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattlane.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from wattlane.llm.queries import table, tokenizer_path
 from wattlane.plans.stage import stage_table
+from wattlane.session import limit_batches
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -80,6 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
+    limit_batches(spark)
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stage_table(stage(spark, docs, data_dir), name)
