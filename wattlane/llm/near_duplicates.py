@@ -41,6 +41,7 @@ SLOTS = 1 << 20  # counters that tell rare shingles from frequent ones
 FINE_SLOTS = 1 << 22  # counters that single out what may be common
 SLACK = 1e-6  # for rounding in sums of weights
 FEWEST = 10  # a shingle in no more texts than this is never common, however small the corpus
+FEWEST_IN_TASK = 4  # in how many texts of a task a shingle must be, on average, to stand out there
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -109,48 +110,80 @@ def _counted(h: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return count[at]
 
 
-def _texts_with(w: Words, size: int) -> np.ndarray:
-    """The shingles of a slice of texts, once for each text that has them."""
+def _per_text(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a slice of texts, once for each text that has them, and the place of that text."""
     h, first = shingles(w, size)
-    owner = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
-    return h[np.unique(mix(h ^ (owner * _SALT)), return_index=True)[1]]
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.sort(np.unique(mix(h ^ (owner.astype(np.uint64) * _SALT)), return_index=True)[1])
+    return h[at], owner[at]
 
 
-def common_shingles(docs: DataFrame, size: int, common: float) -> dict[int, float]:
-    """Inverse document frequencies of shingles that are in over ``common`` of the documents.
+def frequent_slots(docs: DataFrame, size: int, least: float) -> np.ndarray:
+    """A bitmap of hash slots that covers every shingle in over ``least`` of the documents.
 
-    Such a shingle is in over ``common`` of the documents of at least one task. A first pass finds these by
-    slots of their hashes, and a second one counts the shingles in the slots found. At most (shingles per
-    document / common) can be common, whatever the size of the corpus, and only these are gathered.
+    Such a shingle is in more than a task's share of ``least`` in at least one task. Small tasks can't tell
+    it from chance, so their documents are read together, as far as that leaves work for all cores.
     """
+    every, texts = docs.count(), docs.select("text")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(least / FEWEST_IN_TASK))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts = np.zeros(FINE_SLOTS, np.int32), 0
+        total, read = np.zeros(FINE_SLOTS, np.int32), 0
         for batch in batches:
-            texts += batch.num_rows
+            read += batch.num_rows
             for w in words_of(batch.column(0)):
-                slot, n = np.unique(_texts_with(w, size) & np.uint64(FINE_SLOTS - 1), return_counts=True)
+                slot, n = np.unique(_per_text(w, size)[0] & np.uint64(FINE_SLOTS - 1), return_counts=True)
                 total[slot.astype(np.int64)] += n.astype(np.int32)
-        bits = np.packbits(total > common * texts, bitorder="little").view(np.int64)
+        bits = np.packbits(total > least * read / every, bitorder="little").view(np.int64)
         place = np.flatnonzero(bits)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bits[place])], names=["place", "bits"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots = texts.coalesce(tasks).mapInArrow(find, "place long, bits long") \
+        .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(FINE_SLOTS // 64, np.int64)
+    words[slots["place"].to_numpy()] = slots["bits"].to_numpy()
+    return words.view(np.uint8)
+
+
+def common_shingles(docs: DataFrame, size: int, common: float, counted: DataFrame | None = None) -> dict[int, float]:
+    """Inverse document frequencies of shingles that are in over ``common`` of the documents.
+
+    With ``counted`` (doc_id), only these documents count. A first pass finds slots of hashes that hold all
+    common shingles, and a second one picks each document's shingles in these slots. So only the few
+    shingles that may be common are shuffled, never the texts. At most (shingles per document / common)
+    can be common, whatever the size of the corpus, and only these are gathered.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in words_of(batch.column(0)):
-                h = _texts_with(w, size)
+            for w in words_of(batch.column(1)):
+                h, owner = _per_text(w, size)
                 slot = (h & np.uint64(FINE_SLOTS - 1)).astype(np.int64)
-                h, n = np.unique(h[(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], names=["shingle", "docs"])
+                found = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+                which, first = np.unique(owner[found], return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(w.low + which)),
+                     pa.ListArray.from_arrays(pa.array(np.append(first, np.count_nonzero(found)).astype(np.int32)),
+                                              pa.array(h[found].view(np.int64)))], names=["doc_id", "shingles"])
 
-    total, texts = docs.count(), docs.select("text")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            more = batch.column(0).flatten().to_numpy()
+            known, at = np.unique(np.concatenate([known, more]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, np.ones(len(more), np.int64)]), len(known)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(n)], names=["shingle", "docs"])
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if counted is None else rows.join(counted, "doc_id", "left_semi")
+
+    total = chosen(docs.select("doc_id")).count()
     least = max(FEWEST, total * common)
     if total <= least:
         return {}
-    slots = texts.mapInArrow(find, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(FINE_SLOTS // 64, np.int64)
-    words[slots["place"].to_numpy()] = slots["bits"].to_numpy()
-    bitmap = words.view(np.uint8)
-    found = texts.mapInArrow(count, "shingle long, docs long").groupBy("shingle") \
+    bitmap = frequent_slots(docs, size, least)
+    # Stored, so that no task needs two Python workers at once.
+    picked = stage_table(docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, shingles array<long>"), "picked")
+    found = chosen(picked).select("shingles").mapInArrow(add_up, "shingle long, docs long").groupBy("shingle") \
         .agg(F.sum("docs").alias("docs")).filter(F.col("docs") > least).toArrow()
     idf = np.log(total / found["docs"].to_numpy()) / np.log(total / least)
     return dict(zip(found["shingle"].to_pylist(), np.maximum(0.1, idf).tolist()))
@@ -163,9 +196,11 @@ def buckets_of(distinct: DataFrame) -> DataFrame:
 
 def unlike_earlier(buckets: DataFrame, least_shared: float) -> DataFrame:
     """The texts (doc_id) that share fewer than ``least_shared`` of their buckets with earlier texts."""
-    first = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("first"))
-    return buckets.join(first, ["band", "bucket"]).groupBy("doc_id") \
-        .agg(F.count_if(F.col("first") < F.col("doc_id")).alias("shared")).filter(F.col("shared") < least_shared).select("doc_id")
+    first = stage_table(buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .filter("first < last").drop("last"), "first")
+    alike = buckets.join(first, ["band", "bucket"]).filter("first < doc_id").groupBy("doc_id") \
+        .agg(F.count("*").alias("shared")).filter(F.col("shared") >= least_shared)
+    return buckets.select("doc_id").distinct().join(alike, "doc_id", "left_anti")
 
 
 def signatures(docs: DataFrame, weights: Weights, size: int, bands: int, rows: int, changed: bool = False) -> DataFrame:
@@ -383,7 +418,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_wor
     distinct = stage_table(signed.groupBy("key_a", "key_b").agg(
         F.min_by("buckets", "doc_id").alias("buckets"), F.min("doc_id").alias("doc_id")), "distinct")
     counted = stage_table(unlike_earlier(buckets_of(distinct), bands * similarity ** rows), "counted")
-    weights = Weights(common_shingles(docs.join(counted, "doc_id", "left_semi"), shingle_words, common))
+    weights = Weights(common_shingles(docs, shingle_words, common, counted))
     if len(weights.hash):
         anew = signatures(docs, weights, shingle_words, bands, rows, changed=True)
         distinct = stage_table(distinct.withColumn("turn", F.lit(0)).unionByName(anew.withColumn("turn", F.lit(1)))
@@ -391,10 +426,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_wor
                                                               F.min("doc_id").alias("doc_id")), "distinct")
     buckets = buckets_of(distinct)
     # A bucket's partner is random but the same for all its texts, and differs between bands.
-    partners = buckets.groupBy("band", "bucket").agg(
-        F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("partner"), F.count("*").alias("n")).filter("n > 1")
-    found = buckets.join(partners.drop("n"), ["band", "bucket"]).filter("doc_id != partner")
-    pairs = stage_table(found.groupBy("doc_id", "partner").agg(F.count("*").alias("shared")), "pairs")
+    partners = stage_table(buckets.groupBy("band", "bucket").agg(
+        F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("partner"), F.count("*").alias("n"))
+        .filter("n > 1").drop("n"), "partners")
+    # Most buckets hold a single text, which has nothing to be compared with there.
+    buckets = stage_table(buckets.join(partners, ["band", "bucket"]), "buckets")
+    pairs = stage_table(buckets.filter("doc_id != partner").groupBy("doc_id", "partner").agg(F.count("*").alias("shared")), "pairs")
+    # Only texts that share a bucket are ever compared, so the others are left behind here.
+    docs = stage_table(docs.join(pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct(),
+                                 "doc_id", "left_semi"), "texts")
     likeliest = pairs.groupBy("doc_id").agg(F.max_by("partner", F.struct("shared", "partner")).alias("partner"))
     ends = [F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")]
     first = stage_table(verified(likeliest.select(*ends).distinct(), docs, weights, shingle_words, similarity), "verified")
@@ -407,6 +447,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_wor
     classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second))
     texts = stage_table(distinct.select(F.col("doc_id").alias("node")).join(classes, "node", "left")
                         .select(F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("class_id")), "classes")
+    buckets = buckets.drop("partner")
     texts = joined_by_partners(texts, buckets, docs, weights, shingle_words, similarity, passes)
     texts = joined_by_rare_shingles(texts, buckets, docs, weights, shingle_words, similarity)
     of_text = distinct.select("key_a", "key_b", "doc_id").join(texts, "doc_id").drop("doc_id")
