@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattlane.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from wattlane.llm.queries import table, tokenizer_path
-from wattlane.plans.stage import stage_table
+from wattlane.plans.stage import drop_staged, stage_table, staged_count
 from wattlane.session import limit_batches
 
 
@@ -48,10 +48,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     keyed = stage_table(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
     known = keyed.filter("doc_id is not null")
     classes = near_duplicates.near_duplicate_classes(known, id_col=key).toDF(key, "class_id")
-    kept = classes.join(known.select(key, "doc_id"), key).groupBy("class_id") \
-        .agg(F.min_by(key, F.struct("doc_id", key)).alias(key))
-    return known.join(kept, key, "left_semi").select(*docs.columns) \
-        .union(keyed.filter("doc_id is null").select(*docs.columns))
+    classes = stage_table(classes.join(known.select(key, "doc_id"), key), "classes")
+    kept = classes.groupBy("class_id").agg(F.min_by(key, F.struct("doc_id", key)).alias(key))
+    # The keys to drop are few, so stored on their own they can be sent to the texts.
+    dropped = stage_table(classes.join(kept, key, "left_anti").select(key), "dropped")
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     key = unused_name(docs, "content_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     leaks = decontamination.contaminated_documents(keyed, table(spark, data_dir, "benchmark"), id_col=key)
-    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
+    dropped = stage_table(leaks.select(F.col("doc_id").alias(key)).distinct(), "dropped")
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -80,9 +82,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder. What a stage stored on its way is deleted after it."""
     limit_batches(spark)
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
+        staged = staged_count()
         docs = stage_table(stage(spark, docs, data_dir), name)
+        drop_staged(spark, staged, keep=1)
     return docs
