@@ -36,12 +36,13 @@ from wattlane.plans.stage import stage_table
 from wattlane.session import limit_batches
 
 TABLE_ROWS = 1 << 15  # rows of random variates; two parts of a shingle's hash choose one each
-BLOCK = 1 << 14  # shingles sampled at once
+BLOCK = 1 << 10  # shingles sampled at once, so few that their values stay in a core's cache
 SLOTS = 1 << 20  # counters that tell rare shingles from frequent ones
 FINE_SLOTS = 1 << 22  # counters that single out what may be common
 SLACK = 1e-6  # for rounding in sums of weights
 FEWEST = 10  # a shingle in no more texts than this is never common, however small the corpus
-FEWEST_IN_TASK = 4  # in how many texts of a task a shingle must be, on average, to stand out there
+SLOTS_IN_BLOCK = 1 << 12  # counters that are added up together
+LEAST_IN_TASK = 16  # in how many texts of a task a common shingle is, on average
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -80,12 +81,13 @@ class Sampler:
     def sample(self, h: np.ndarray, weight: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
         """For each text, the least value at every position: equal samples have equal values."""
         least = np.full((texts, self.unit.shape[1]), np.inf, np.float32)
+        room = np.empty((3, BLOCK, self.unit.shape[1]), np.float32)
         for low in range(0, len(h), BLOCK):
             part = slice(low, low + BLOCK)
             row, second = ((h[part] >> np.uint64(bits)).astype(np.int64) & (TABLE_ROWS - 1) for bits in (24, 40))
-            value = self.c[0][row]
-            value += self.c[1][second]
-            factor = self.unit[row]
+            value, more, factor = (np.take(table, at, axis=0, out=out[:len(row)], mode="clip")
+                                   for table, at, out in zip((*self.c, self.unit), (row, second, row), room))
+            value += more
             other = np.flatnonzero(weight[part] != 1)
             for some in np.array_split(other, max(1, len(other) // 2048)):
                 at, ln_w = row[some], np.log(weight[part][some]).astype(np.float32)[:, None]
@@ -119,30 +121,39 @@ def _per_text(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_slots(docs: DataFrame, size: int, least: float) -> np.ndarray:
-    """A bitmap of hash slots that covers every shingle in over ``least`` of the documents.
+    """A bitmap of the hash slots whose shingles are in over ``least`` of the documents together.
 
-    Such a shingle is in more than a task's share of ``least`` in at least one task. Small tasks can't tell
-    it from chance, so their documents are read together, as far as that leaves work for all cores.
+    Every task counts all slots, and these counts are added up block by block. Small partitions are read
+    together, as far as that leaves work for all cores, so that there are few counts to add.
     """
-    every, texts = docs.count(), docs.select("text")
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(least / FEWEST_IN_TASK))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(least / LEAST_IN_TASK))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, read = np.zeros(FINE_SLOTS, np.int32), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FINE_SLOTS, np.int32)
         for batch in batches:
-            read += batch.num_rows
             for w in words_of(batch.column(0)):
                 slot, n = np.unique(_per_text(w, size)[0] & np.uint64(FINE_SLOTS - 1), return_counts=True)
                 total[slot.astype(np.int64)] += n.astype(np.int32)
-        bits = np.packbits(total > least * read / every, bitorder="little").view(np.int64)
-        place = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bits[place])], names=["place", "bits"])
-
-    slots = texts.coalesce(tasks).mapInArrow(find, "place long, bits long") \
-        .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(FINE_SLOTS // 64, np.int64)
-    words[slots["place"].to_numpy()] = slots["bits"].to_numpy()
-    return words.view(np.uint8)
+        blocks = total.reshape(-1, SLOTS_IN_BLOCK)
+        some = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([blocks[k].tobytes() for k in some], pa.binary())],
+                                         names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                more = np.frombuffer(counts.as_buffer(), np.int32)
+                total[block] = total[block] + more if block in total else more.astype(np.int64)
+        bits = [np.packbits(n > least, bitorder="little").tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(bits, pa.binary())], names=["block", "bits"])
+
+    slots = docs.select("text").coalesce(tasks).mapInArrow(count, "block long, counts binary") \
+        .repartition("block").mapInArrow(add, "block long, bits binary").toArrow()
+    bitmap = np.zeros((FINE_SLOTS // SLOTS_IN_BLOCK, SLOTS_IN_BLOCK // 8), np.uint8)
+    for block, bits in zip(slots["block"].to_pylist(), slots["bits"].to_pylist()):
+        bitmap[block] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
 def common_shingles(docs: DataFrame, size: int, common: float, counted: DataFrame | None = None) -> dict[int, float]:
