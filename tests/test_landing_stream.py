@@ -8,6 +8,7 @@ import os
 from helpers import UTC, session
 
 from wattlane.operators import dedupe, parse, validity
+from wattlane.plans.stage import stage_table
 from wattlane.sources.tables import RAW_FILES, SESSION_LINES
 from wattlane.streaming import landing
 
@@ -69,3 +70,19 @@ def test_many_small_files_are_packed(spark, tmp_path):
     quality = landing.stream_file_quality(spark, out, listing).drop("site", "landed_at").collect()
     assert sorted(map(tuple, quality)) == [(f"{n:03d}.jsonl", 1, 3, 1, 0) for n in range(100)]
     assert {r.source for r in landing.stream_quarantine(spark, out).collect()} == {f"{n:03d}.jsonl:3" for n in range(100)}
+
+
+def test_a_batch_stores_its_lines_once(spark, tmp_path, monkeypatch):
+    """The raw lines of a made-up file are parsed as they are read, and only what was parsed is stored."""
+    stored = []
+    monkeypatch.setattr(landing, "stage_table", lambda df, name: stored.append(df.columns) or stage_table(df, name))
+    files = spark.createDataFrame([(session("one", "st1", START, 2, 5.0) + "\n \n", START, "s", "a.jsonl")], landing.RAW_FILE)
+    landing.process_landed_files(files, str(tmp_path), 0)
+    assert len(stored) == 1 and "body" not in stored[0]
+    assert spark.read.parquet(f"{tmp_path}/files").select("blank", "read", "valid").collect() == [(1, 1, 1)]
+
+
+def test_large_tables_are_read_in_many_parts(spark, tmp_path):
+    """Far more parts than cores, so that no core waits long for the last ones."""
+    spark.range(0, 40_000_000, 1, 1).selectExpr("xxhash64(id) as n").write.option("parquet.block.size", 8 << 20).parquet(str(tmp_path / "n"))
+    assert spark.read.parquet(str(tmp_path / "n")).rdd.getNumPartitions() >= 20
